@@ -142,7 +142,8 @@ def history_from_states(
     """
     order = Window.partitionBy(key).orderBy(at)
     state = F.struct(*[F.col(c) for c in check_cols])
-    starts = states.where(~F.coalesce(state.eqNullSafe(F.lag(state).over(order)), F.lit(False)))
+    marked = states.withColumn("_same", F.coalesce(state.eqNullSafe(F.lag(state).over(order)), F.lit(False)))
+    starts = marked.where(~F.col("_same"))
     return starts.select(
         F.col(key),
         *[F.col(c) for c in check_cols],

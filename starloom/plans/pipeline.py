@@ -60,7 +60,8 @@ STAR_TABLES = ["dim_product", "dim_date", "dim_customer", "fact_orders", "mart_m
 class RetailWarehouse:
     """Inputs read from one folder and the tables built from them, stored under ``store``.
 
-    ``history`` replaces the stored customer history as the source of the customer dimension.
+    ``history`` replaces the stored customer history as the source of the customer dimension,
+    and ``raw`` replaces the feed (for example, only the lines landed before some time).
     """
 
     def __init__(
@@ -69,15 +70,19 @@ class RetailWarehouse:
         folder: str,
         store: BuildStore | None = None,
         history: DataFrame | None = None,
+        raw: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.store = store or BuildStore(spark, new_location(spark, "warehouse"))
         self._history = history
+        self._raw = raw
 
     # inputs -------------------------------------------------------------------------------
     @cached_property
     def raw(self) -> DataFrame:
+        if self._raw is not None:
+            return self._raw
         return read_table(self.spark, self.folder, "invoice_lines")
 
     @cached_property

@@ -155,13 +155,13 @@ def fact_order_key() -> list[Column]:
     ]
 
 
-def fact_lines(
+def keyed_lines(
     staged: DataFrame, products: DataFrame, dates: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Fact rows with their three dimension keys and ``order_line_sk``, keeping the staged
-    line's own columns (customer_id, stock_code, country...) for reports.
+    """Staged lines with their product, date and point-in-time customer keys.
 
-    ``products`` should be a stored table: it is counted before being broadcast.
+    ``products`` should be a stored table: it is counted before being broadcast. Customer
+    versions are first made non-overlapping, so each line matches at most one.
     """
     with_product = lookup_key(
         staged,
@@ -172,10 +172,19 @@ def fact_lines(
     with_date = lookup_date_key(with_product, dates, "invoice_timestamp", "date_sk")
     versions = customers.where(F.col("customer_sk") != UNKNOWN_SK)
     segments = resolve_overlapping_versions(versions, "customer_id", "customer_sk")
-    with_customer = point_in_time_join(
+    return point_in_time_join(
         with_date, segments, "customer_id", "invoice_timestamp", "customer_sk", UNKNOWN_SK
     )
-    return dense_surrogate_key(with_customer, fact_order_key(), "order_line_sk")
+
+
+def fact_lines(
+    staged: DataFrame, products: DataFrame, dates: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Fact rows with their three dimension keys and ``order_line_sk``, keeping the staged
+    line's own columns (customer_id, stock_code, country...) for reports."""
+    return dense_surrogate_key(
+        keyed_lines(staged, products, dates, customers), fact_order_key(), "order_line_sk"
+    )
 
 
 def fact_order_lines(
@@ -193,7 +202,8 @@ def dated_sales(fact: DataFrame, dates: DataFrame, customers: DataFrame) -> Data
     lines, skip the customer join instead of crowding one shuffle partition.
     """
     cal = dates.select("date_sk", "full_date", "year", "quarter", "month_number", "month_name")
-    f = fact.join(F.broadcast(cal), "date_sk")
+    # The line's own country is not the customer's; only the version's country is reported.
+    f = fact.drop("country", "customer_segment").join(F.broadcast(cal), "date_sk")
     attrs = customers.where(F.col("customer_sk") != UNKNOWN_SK).select(
         "customer_sk", "country", "customer_segment"
     )
