@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
 
 # The three accepted timestamp layouts: yyyy-MM-dd HH:mm:ss, yyyy-MM-dd HH:mm and yyyy-MM-dd.
-_TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})(?: ([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?)?$"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(?: (?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -28,43 +28,61 @@ def clean_text(c: str | Column) -> Column:
     return F.nullif(stripped, F.lit(""))
 
 
+def rounded_int_from_text(text: Column) -> Column:
+    """Already cleaned numeral text rounded half away from zero to an int (see
+    :func:`parse_rounded_int`)."""
+    return text.try_cast("decimal(38,0)").try_cast("int")
+
+
+def money_from_text(text: Column) -> Column:
+    """Already cleaned numeral text rounded half away from zero to ``decimal(18,2)``."""
+    return text.try_cast("decimal(18,2)")
+
+
+def float_id_from_text(text: Column) -> Column:
+    """Already cleaned float-like identifier text as a bigint, rounding half to even."""
+    return F.bround(text.try_cast("double")).try_cast("bigint")
+
+
+def timestamp_from_text(text: Column) -> Column:
+    """Already cleaned timestamp text (three accepted layouts) as timestamp_ntz.
+
+    The layout is checked by a regular expression, so every part sits at a fixed position.
+    The date part goes through ``try_to_date`` (impossible dates such as February 30 become
+    NULL) and the time of day is added as seconds, so the result never depends on the session
+    time zone.
+    """
+
+    def part(start: int) -> Column:
+        return F.coalesce(F.substring(text, start, 2).try_cast("int"), F.lit(0))
+
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    seconds = part(12) * 3600 + part(15) * 60 + part(18)
+    return F.when(text.rlike(_TIMESTAMP_TEXT), F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz")))
+
+
 def parse_rounded_int(c: str | Column) -> Column:
     """Cleaned decimal or exponent numeral, rounded half away from zero to an int.
 
     ``' 3 '`` is 3, ``'2.5'`` is 3, ``'-2.5'`` is -3, ``'1e1'`` is 10; ``'n/a'`` and values
     outside the int range are NULL. The cast to ``decimal(38,0)`` rounds half up on magnitude.
     """
-    return clean_text(c).try_cast("decimal(38,0)").try_cast("int")
+    return rounded_int_from_text(clean_text(c))
 
 
 def parse_money(c: str | Column) -> Column:
     """Cleaned numeral rounded half away from zero to two places, as ``decimal(18,2)``."""
-    return clean_text(c).try_cast("decimal(18,2)")
+    return money_from_text(clean_text(c))
 
 
 def parse_float_id(c: str | Column) -> Column:
     """An identifier exported as a float (``'12345.0'``) as a bigint, rounding half to even."""
-    return F.bround(clean_text(c).try_cast("double")).try_cast("bigint")
+    return float_id_from_text(clean_text(c))
 
 
 def parse_timestamp(c: str | Column) -> Column:
-    """Cleaned ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd`` as timestamp_ntz.
-
-    Parsed from its parts, so the result never depends on the session time zone. Impossible
-    dates such as February 30 become NULL, as does any other layout.
-    """
-    text = clean_text(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIMESTAMP_TEXT, i)
-
-    def opt(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
-
-    made = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), opt(4), opt(5), opt(6)
-    )
-    return F.when(text.rlike(_TIMESTAMP_TEXT), made)
+    """Cleaned ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd`` as timestamp_ntz."""
+    return timestamp_from_text(clean_text(c))
 
 
 def parse_raw_number(c: str | Column) -> Column:

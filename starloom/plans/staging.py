@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.parse import (
     clean_text,
-    parse_float_id,
-    parse_money,
-    parse_rounded_int,
-    parse_timestamp,
+    float_id_from_text,
+    money_from_text,
+    rounded_int_from_text,
     starts_with_c,
+    timestamp_from_text,
 )
 from starloom.operators.rows import ascending_nulls_last, latest_first, pick_per_key
 from starloom.operators.scd import ts_literal
@@ -49,23 +49,36 @@ UNKNOWN_PRODUCT = "Unknown Product"
 DEFAULT_SEGMENT = "Standard"
 
 
+def _text(c: str) -> str:
+    return f"_text_{c}"
+
+
+def cleaned_text(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eight raw columns cleaned (edge spaces stripped, empty as NULL) in one projection.
+
+    Parsing reads these cleaned columns, so each value is cleaned once, however many
+    expressions look at it.
+    """
+    return raw.select(*[clean_text(c).alias(_text(c)) for c in RAW_TEXT_COLUMNS], *[F.col(k) for k in keep])
+
+
 def parsed_columns() -> list[Column]:
-    """The cleaned and typed form of the eight raw columns, named as staged."""
+    """The typed form of the cleaned columns (see :func:`cleaned_text`), named as staged."""
     return [
-        clean_text("invoice").alias("invoice_no"),
-        clean_text("stock_code").alias("stock_code"),
-        clean_text("description").alias("product_name"),
-        parse_rounded_int("quantity").alias("quantity"),
-        parse_timestamp("invoice_date").alias("invoice_timestamp"),
-        parse_money("price").alias("unit_price"),
-        parse_float_id("customer_id").alias("customer_id"),
-        clean_text("country").alias("country"),
+        F.col(_text("invoice")).alias("invoice_no"),
+        F.col(_text("stock_code")).alias("stock_code"),
+        F.col(_text("description")).alias("product_name"),
+        rounded_int_from_text(F.col(_text("quantity"))).alias("quantity"),
+        timestamp_from_text(F.col(_text("invoice_date"))).alias("invoice_timestamp"),
+        money_from_text(F.col(_text("price"))).alias("unit_price"),
+        float_id_from_text(F.col(_text("customer_id"))).alias("customer_id"),
+        F.col(_text("country")).alias("country"),
     ]
 
 
 def parse_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned, typed lines, one per raw row (nothing removed); ``keep`` adds raw columns."""
-    return raw.select(*parsed_columns(), *[F.col(c) for c in keep])
+    return cleaned_text(raw, keep).select(*parsed_columns(), *[F.col(c) for c in keep])
 
 
 def line_measures() -> list[Column]:
@@ -156,20 +169,21 @@ PARSED_CHECKED = ["invoice_date", "quantity", "price", "customer_id"]
 
 
 def line_problems() -> Column:
-    """Sorted array of problem codes of a raw line (empty when the line is valid).
+    """Sorted array of problem codes of a cleaned line (empty when the line is valid).
 
     ``missing_X``: the cleaned value is NULL. ``bad_X``: present after cleaning but it does not
-    parse. A missing customer or description is not a problem.
+    parse. A missing customer or description is not a problem. Reads the columns of
+    :func:`cleaned_text`.
     """
     parsers = {
-        "invoice_date": parse_timestamp,
-        "quantity": parse_rounded_int,
-        "price": parse_money,
-        "customer_id": parse_float_id,
+        "invoice_date": timestamp_from_text,
+        "quantity": rounded_int_from_text,
+        "price": money_from_text,
+        "customer_id": float_id_from_text,
     }
-    codes = [F.when(clean_text(c).isNull(), F.lit(f"missing_{c}")) for c in MISSING_CHECKED]
+    codes = [F.when(F.col(_text(c)).isNull(), F.lit(f"missing_{c}")) for c in MISSING_CHECKED]
     codes += [
-        F.when(clean_text(c).isNotNull() & parsers[c](c).isNull(), F.lit(f"bad_{c}"))
+        F.when(F.col(_text(c)).isNotNull() & parsers[c](F.col(_text(c))).isNull(), F.lit(f"bad_{c}"))
         for c in PARSED_CHECKED
     ]
     return F.array_sort(F.filter(F.array(*codes), lambda x: x.isNotNull()))
@@ -181,5 +195,6 @@ def validate_raw_lines(raw: DataFrame) -> DataFrame:
     Repeated input rows give repeated output rows. Flagged lines still flow into staging;
     this only feeds a quarantine table for review.
     """
-    flagged = raw.select(*RAW_TEXT_COLUMNS, "loaded_at", line_problems().alias("problems"))
+    keep = tuple(RAW_TEXT_COLUMNS) + ("loaded_at",)
+    flagged = cleaned_text(raw, keep).select(*keep, line_problems().alias("problems"))
     return flagged.where(F.size("problems") > 0)
