@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode space separators (category Zs: the ASCII space, U+00A0 no-break
-# space, U+3000 ideographic space and the other Zs characters). Tabs are not in Zs and stay.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): space, no-break space, ogham space mark,
+# en quad through hair space (U+2000 to U+200A), narrow no-break space, medium mathematical
+# space and ideographic space. Tabs and other controls are not in Zs and are kept.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 
 # The three accepted timestamp layouts: yyyy-MM-dd HH:mm:ss, yyyy-MM-dd HH:mm and yyyy-MM-dd.
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(?: (?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?$"
@@ -24,7 +29,7 @@ def _col(c: str | Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Strips edge Unicode spaces (keeping tabs and case); empty text becomes NULL."""
-    stripped = F.regexp_replace(_col(c), _EDGE_SPACES, "")
+    stripped = F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
     return F.nullif(stripped, F.lit(""))
 
 

@@ -421,3 +421,44 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Streaming ------------------------------------------------------------------------------------
+
+
+def _stream_locations(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_location(spark, "streams", name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages the feed as a stream into an appended table; repeats dropped however late."""
+    from starloom.streaming import jobs as streams
+
+    table, ckpt = _stream_locations(spark, "stage_order_lines")
+    return streams.stream_stage_order_lines(spark, folder, table, ckpt, "invoice_lines.parquet")
+
+
+def stream_daily_country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per line country, upserted by day as lines arrive."""
+    from starloom.streaming import jobs as streams
+
+    table, ckpt = _stream_locations(spark, "daily_country_sales")
+    return streams.stream_daily_country_sales(spark, folder, table, ckpt, "invoice_lines.parquet")
+
+
+def stream_late_line_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per staged line whose first copy landed more than a day late."""
+    from starloom.streaming import jobs as streams
+
+    table, ckpt = _stream_locations(spark, "late_line_alerts")
+    return streams.stream_late_line_alerts(spark, folder, table, ckpt, "invoice_lines.parquet")
+
+
+def stream_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history kept current from the arriving feed, one snapshot per midnight."""
+    from starloom.streaming.snapshots import stream_customer_snapshot as run
+
+    root, ckpt = _stream_locations(spark, "customer_snapshot")
+    overrides = read_table(spark, folder, "segment_overrides")
+    return run(spark, folder, overrides, root, ckpt, "invoice_lines.parquet")

@@ -106,7 +106,9 @@ class RetailWarehouse:
 
     @cached_property
     def products(self) -> DataFrame:
-        return staging.stage_products(self.raw)
+        # Repeated lines never change a product's newest name, so the stored staged lines
+        # serve as well as the raw feed and save parsing it again.
+        return staging.stage_products_from_lines(self.staged)
 
     # star schema ---------------------------------------------------------------------------
     @cached_property

@@ -113,16 +113,19 @@ def states_at_runs(
     raw: DataFrame, overrides: DataFrame, cutoffs: Sequence[datetime], dense: bool = False
 ) -> DataFrame:
     """:func:`customer_states` for snapshot runs at ``cutoffs``, reading the feed once."""
-    lines = parse_lines(raw).where(F.col("customer_id").isNotNull())
+    # Filter on the time itself rather than on the bucket: Spark pushes filters below the
+    # projection, and a filter on the bucket would repeat the parsing once per cutoff.
+    last = ts_literal(cutoffs[-1])
+    lines = parse_lines(raw).where(F.col("customer_id").isNotNull() & (F.col("invoice_timestamp") < last))
     line_events = lines.select(
         "customer_id", _bucket(F.col("invoice_timestamp"), cutoffs, False).alias("bucket"),
         "invoice_timestamp", "country",
-    ).where(F.col("bucket").isNotNull())
-    ovr = overrides.dropDuplicates()
+    )
+    ovr = overrides.dropDuplicates().where(F.col("effective_from") <= last)
     override_events = ovr.select(
         "customer_id", _bucket(F.col("effective_from"), cutoffs, True).alias("bucket"),
         "effective_from", "customer_segment",
-    ).where(F.col("bucket").isNotNull())
+    )
     return customer_states(line_events, override_events, cutoffs, dense)
 
 

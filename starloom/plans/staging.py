@@ -149,7 +149,12 @@ def stage_products(raw: DataFrame) -> DataFrame:
     Ties on time go to the first name in code-point order. A code that is never named gets
     'Unknown Product'. Codes compare exactly, so case and inner spaces make different codes.
     """
-    lines = parse_lines(raw).where(F.col("stock_code").isNotNull())
+    return stage_products_from_lines(parse_lines(raw))
+
+
+def stage_products_from_lines(lines: DataFrame) -> DataFrame:
+    """:func:`stage_products` over already parsed (or staged) lines."""
+    lines = lines.where(F.col("stock_code").isNotNull())
     named = pick_per_key(
         lines,
         ["stock_code"],
