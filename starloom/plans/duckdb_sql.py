@@ -541,3 +541,23 @@ SELECT stock_code, CAST(count(*) AS DOUBLE) AS line_estimate
 FROM staged WHERE stock_code IS NOT NULL GROUP BY stock_code
 HAVING count(*) > 0.01 * (SELECT count(*) FROM staged WHERE stock_code IS NOT NULL)
 """
+
+STREAM_DAILY_COUNTRY_SALES_SQL = f"""
+WITH {_PARSED_LINES}, {_STAGED_LINES}
+SELECT CAST(invoice_timestamp AS DATE) AS sale_date, coalesce(country, 'Unknown') AS country,
+       count(*) AS line_count, coalesce(sum(CASE WHEN quantity > 0 THEN quantity ELSE 0 END), 0) AS sold_quantity,
+       sum(line_amount) AS net_amount
+FROM staged WHERE invoice_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_LATE_LINE_ALERTS_SQL = f"""
+WITH {_PARSED_LINES},
+firsts AS (
+    SELECT invoice_no, stock_code, product_name, quantity, invoice_timestamp, unit_price, customer_id, country,
+           min(loaded_at) AS first_loaded_at
+    FROM parsed WHERE invoice_timestamp IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, (epoch_us(first_loaded_at) - epoch_us(invoice_timestamp)) / 3600000000.0 AS delay_hours
+FROM firsts WHERE first_loaded_at > invoice_timestamp + INTERVAL 24 HOUR
+"""
