@@ -19,8 +19,9 @@ SPACE_SEPARATORS = (
     "\u202f\u205f\u3000"
 )
 
-# The three accepted timestamp layouts: yyyy-MM-dd HH:mm:ss, yyyy-MM-dd HH:mm and yyyy-MM-dd.
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(?: (?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?$"
+# The three accepted timestamp layouts, yyyy-MM-dd HH:mm:ss, yyyy-MM-dd HH:mm and yyyy-MM-dd,
+# with every digit written as 0.
+TIMESTAMP_SHAPES = ("0000-00-00 00:00:00", "0000-00-00 00:00", "0000-00-00")
 
 
 def _col(c: str | Column) -> Column:
@@ -52,18 +53,19 @@ def float_id_from_text(text: Column) -> Column:
 def timestamp_from_text(text: Column) -> Column:
     """Already cleaned timestamp text (three accepted layouts) as timestamp_ntz.
 
-    The layout is checked by a regular expression, so every part sits at a fixed position.
-    The date part goes through ``try_to_date`` (impossible dates such as February 30 become
-    NULL) and the time of day is added as seconds, so the result never depends on the session
-    time zone.
+    The layout is checked by mapping every ASCII digit to ``0`` and comparing with the three
+    accepted shapes, so each part then sits at a fixed position. The parts are assembled with
+    ``try_make_timestamp_ntz``: impossible dates and times (February 30, hour 24) become NULL,
+    and the result never depends on the session time zone.
     """
+    shape = F.translate(text, "123456789", "000000000")
 
-    def part(start: int) -> Column:
-        return F.coalesce(F.substring(text, start, 2).try_cast("int"), F.lit(0))
+    def part(start: int, width: int) -> Column:
+        return F.coalesce(F.substring(text, start, width).try_cast("int"), F.lit(0))
 
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    seconds = part(12) * 3600 + part(15) * 60 + part(18)
-    return F.when(text.rlike(_TIMESTAMP_TEXT), F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz")))
+    seconds = part(18, 2)
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
+    return F.when(shape.isin(*TIMESTAMP_SHAPES) & (seconds < 60), made)
 
 
 def parse_rounded_int(c: str | Column) -> Column:

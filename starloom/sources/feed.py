@@ -65,6 +65,8 @@ _SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads ``<folder>/<name>.parquet`` with the table's declared schema."""
+    if name == "invoice_lines":
+        return read_invoice_lines(spark, f"{folder.rstrip('/')}/{name}.parquet")
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
@@ -72,8 +74,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Reads the raw feed (Parquet) with its fixed schema: eight text columns and loaded_at."""
-    return spark.read.schema(INVOICE_LINES_SCHEMA).parquet(path)
+    """Reads the raw feed (Parquet) with its fixed schema: eight text columns and loaded_at.
+
+    Parsing the feed is CPU-bound. A feed stored in fewer row groups than the cluster has
+    cores would be parsed by that few tasks, so such a small feed is spread round-robin over
+    the default parallelism first; a large feed already has far more splits than cores and is
+    read as it is.
+    """
+    feed = spark.read.schema(INVOICE_LINES_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        feed = feed.repartition(cores)
+    return feed
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
