@@ -280,32 +280,54 @@ def price_points_per_product(staged: DataFrame) -> DataFrame:
 def return_to_sale_match(staged: DataFrame) -> DataFrame:
     """Each customer return matched to the latest earlier sale of the code to the customer.
 
-    Returns and sales of one (customer, code) are merged in time order; at equal times
-    returns come first, so a sale at the same instant never matches. A running ``max`` over
-    the sales seen so far gives the latest earlier sale, ties going to the highest invoice
-    number, then price, then quantity. The window frame streams, so a large group is never
-    held in memory at once.
+    An as-of join in two levels, so that a customer who buys one product very often is never
+    handled as one whole group:
+
+    * Within a day, returns and sales of one (customer, code) are merged in time order, returns
+      first at equal times, and a running ``max`` over the sales seen so far gives the latest
+      earlier sale of that day.
+    * Across days, each (customer, code, day) keeps only its latest sale (a partial
+      aggregation), and a running ``max`` over earlier days gives the latest sale before the
+      return's day.
+
+    The later of the two wins; ties on time go to the highest invoice number, then price,
+    then quantity.
     """
+    keys = ["customer_id", "stock_code"]
     keyed = F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_timestamp").isNotNull()
+    cols = ["customer_id", "stock_code", "invoice_timestamp", "invoice_no", "quantity", "unit_price"]
+    day = F.col("invoice_timestamp").cast("date").alias("_day")
     returns = staged.where(keyed & F.col("is_cancellation_invoice") & (F.col("quantity") < 0)).select(
-        "customer_id", "stock_code", "invoice_timestamp", "invoice_no", "quantity", "unit_price",
-        F.lit(0).alias("_kind"),
+        *cols, day, F.lit(0).alias("_kind")
     )
     sales = staged.where(keyed & ~F.col("is_return_or_adjustment") & (F.col("quantity") > 0)).select(
-        "customer_id", "stock_code", "invoice_timestamp", "invoice_no", "quantity", "unit_price",
-        F.lit(1).alias("_kind"),
+        *cols, day, F.lit(1).alias("_kind")
     )
-    both = returns.unionByName(sales)
-    w = (
-        Window.partitionBy("customer_id", "stock_code")
+    sale = F.struct("invoice_timestamp", "invoice_no", "unit_price", "quantity")
+
+    same_day_window = (
+        Window.partitionBy(*keys, "_day")
         .orderBy("invoice_timestamp", "_kind", "invoice_no", "unit_price", "quantity")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    sale = F.when(
-        F.col("_kind") == 1,
-        F.struct("invoice_timestamp", "invoice_no", "unit_price", "quantity"),
+    same_day = (
+        returns.unionByName(sales)
+        .withColumn("_same", F.max(F.when(F.col("_kind") == 1, sale)).over(same_day_window))
+        .where(F.col("_kind") == 0)
+    )
+
+    daily_best = sales.groupBy(*keys, "_day").agg(F.max(sale).alias("_best"))
+    return_days = returns.select(*keys, "_day").distinct().withColumn("_best", F.lit(None).cast(daily_best.schema["_best"].dataType))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        daily_best.unionByName(return_days)
+        .groupBy(*keys, "_day")
+        .agg(F.max("_best").alias("_best"))
+        .select(*keys, "_day", F.max("_best").over(earlier).alias("_prior"))
+    )
+    matched = same_day.join(prior, [*keys, "_day"], "left").withColumn(
+        "_m", F.greatest(F.col("_same"), F.col("_prior"))
     )
-    matched = both.withColumn("_m", F.max(sale).over(w)).where(F.col("_kind") == 0)
     return matched.select(
         "invoice_no",
         "stock_code",

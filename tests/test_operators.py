@@ -165,3 +165,42 @@ def test_stratified_sample_bounds_and_repeatability(spark, medium):
     for c, n in sizes.items():
         k, e = got[c], 0.01 * n
         assert max(1, e - 4 * e ** 0.5) <= k <= e + 4 * e ** 0.5 + 1
+
+
+def test_return_matching_against_brute_force(spark):
+    from itertools import product
+
+    from starloom.plans.reports import return_to_sale_match
+    from starloom.plans.staging import stage_order_lines
+    from tests.feeds import feed
+
+    # Invented lines: one customer and code with sales and returns on the same and earlier
+    # days, equal times, and a return with no earlier sale.
+    times = ["2021-01-01 09:00:00", "2021-01-01 10:00:00", "2021-01-02 10:00:00", "2021-01-05 08:00:00"]
+    rows = []
+    for i, (t, kind) in enumerate(product(times, ["sale", "sale2", "return"])):
+        inv = f"C{700 + i}" if kind == "return" else f"{600 + i}"
+        qty = "-1" if kind == "return" else str(1 + i % 3)
+        rows.append((inv, "A1", "MUG", qty, t, "2.00" if kind != "sale2" else "3.00", "12001.0", "Spain"))
+    rows.append(("C999", "A1", "MUG", "-2", "2020-12-31 00:00:00", "2.00", "12001.0", "Spain"))
+    rows.append(("C998", "B2", "CUP", "-2", "2021-01-03 00:00:00", "2.00", "12001.0", "Spain"))
+    staged = stage_order_lines(feed(spark, rows))
+    got = sorted(tuple(r) for r in return_to_sale_match(staged).collect())
+
+    lines = [r.asDict() for r in staged.collect()]
+    sales = [s for s in lines if not s["is_return_or_adjustment"] and s["quantity"] > 0]
+    want = []
+    for r in lines:
+        if not (r["is_cancellation_invoice"] and r["quantity"] < 0):
+            continue
+        earlier = [
+            s for s in sales
+            if s["customer_id"] == r["customer_id"] and s["stock_code"] == r["stock_code"]
+            and s["invoice_timestamp"] < r["invoice_timestamp"]
+        ]
+        best = max(earlier, key=lambda s: (s["invoice_timestamp"], s["invoice_no"], s["unit_price"], s["quantity"]), default=None)
+        want.append((
+            r["invoice_no"], r["stock_code"], r["customer_id"], r["invoice_timestamp"], r["quantity"], r["unit_price"],
+            best and best["invoice_no"], best and best["invoice_timestamp"], best and best["quantity"],
+        ))
+    assert got == sorted(want)
