@@ -561,3 +561,45 @@ firsts AS (
 SELECT *, (epoch_us(first_loaded_at) - epoch_us(invoice_timestamp)) / 3600000000.0 AS delay_hours
 FROM firsts WHERE first_loaded_at > invoice_timestamp + INTERVAL 24 HOUR
 """
+
+SNAPSHOT_CUSTOMERS_SQL = f"""
+WITH {_PARSED_LINES},
+run AS (SELECT as_of FROM snapshot_runs WHERE run_id = 7),
+latest AS (
+    SELECT customer_id, country,
+           row_number() OVER (PARTITION BY customer_id
+                              ORDER BY invoice_timestamp DESC NULLS LAST, country ASC NULLS LAST) AS rn
+    FROM parsed WHERE customer_id IS NOT NULL AND invoice_timestamp < (SELECT as_of FROM run)
+),
+segments AS (
+    SELECT customer_id, customer_segment,
+           row_number() OVER (PARTITION BY customer_id ORDER BY effective_from DESC, customer_segment ASC) AS rn
+    FROM (SELECT DISTINCT * FROM segment_overrides) WHERE effective_from <= (SELECT as_of FROM run)
+),
+source AS (
+    SELECT l.customer_id, coalesce(l.country, 'Unknown') AS country,
+           coalesce(s.customer_segment, 'Standard') AS customer_segment
+    FROM latest l LEFT JOIN segments s ON s.customer_id = l.customer_id AND s.rn = 1
+    WHERE l.rn = 1
+),
+kept AS (
+    SELECT h.customer_id, h.country, h.customer_segment, h.valid_from,
+           CASE WHEN h.valid_to IS NULL AND s.customer_id IS NOT NULL
+                     AND (h.country IS DISTINCT FROM s.country OR h.customer_segment IS DISTINCT FROM s.customer_segment)
+                THEN (SELECT as_of FROM run) ELSE h.valid_to END AS valid_to,
+           h.scd_id
+    FROM customer_history h LEFT JOIN source s ON s.customer_id = h.customer_id
+),
+opened AS (
+    SELECT s.customer_id, s.country, s.customer_segment, (SELECT as_of FROM run) AS valid_from,
+           CAST(NULL AS TIMESTAMP) AS valid_to,
+           md5(CAST(s.customer_id AS VARCHAR) || '|' || strftime((SELECT as_of FROM run), '%Y-%m-%d %H:%M:%S')) AS scd_id
+    FROM source s
+    WHERE NOT EXISTS (
+        SELECT 1 FROM customer_history h
+        WHERE h.customer_id = s.customer_id AND h.valid_to IS NULL
+          AND h.country IS NOT DISTINCT FROM s.country AND h.customer_segment IS NOT DISTINCT FROM s.customer_segment
+    )
+)
+SELECT * FROM kept UNION ALL SELECT * FROM opened
+"""

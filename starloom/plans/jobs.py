@@ -27,7 +27,7 @@ from starloom.plans.snapshots import (
     replay_history,
     run_time,
     run_times,
-    snapshot_customers as merge_snapshot,
+    snapshot_from_lines,
     states_at_runs,
 )
 from starloom.session import new_location
@@ -193,7 +193,7 @@ def check_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_customers(spark: SparkSession, folder: str, run_id: int = 7) -> DataFrame:
     """One snapshot run over the stored history, written to a new location."""
     wh = RetailWarehouse(spark, folder)
-    merged = merge_snapshot(wh.history, wh.raw, wh.overrides, run_time(wh.runs, run_id))
+    merged = snapshot_from_lines(wh.history, wh.staged, wh.overrides, run_time(wh.runs, run_id))
     return wh.store.write("customer_snapshot", checked_history(merged).select(*HISTORY_COLUMNS))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.quality import Check, run_checks
 from starloom.operators.scd import checked_history
 from starloom.plans import staging, warehouse
-from starloom.plans.snapshots import HISTORY_COLUMNS, run_time, snapshot_customers
+from starloom.plans.snapshots import HISTORY_COLUMNS, run_time, snapshot_from_lines
 from starloom.session import new_location
 from starloom.sources.feed import read_table
 from starloom.sources.store import BuildStore
@@ -186,7 +186,7 @@ def build_warehouse(spark: SparkSession, folder: str, run_id: int = 10, as_of: d
     """
     wh = RetailWarehouse(spark, folder)
     when = as_of or run_time(wh.runs, run_id)
-    merged = snapshot_customers(wh.history, wh.raw, wh.overrides, when)
+    merged = snapshot_from_lines(wh.history, wh.staged, wh.overrides, when)
     new_history = wh.store.write("customer_snapshot", checked_history(merged).select(*HISTORY_COLUMNS))
     wh._history = new_history
     wh.__dict__.pop("history", None)

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.rows import ascending_nulls_last, latest_first
 from starloom.operators.scd import history_from_states, scd2_apply, ts_literal
-from starloom.plans.staging import DEFAULT_SEGMENT, UNKNOWN_COUNTRY, parse_lines, stage_customers
+from starloom.plans.staging import (
+    DEFAULT_SEGMENT,
+    UNKNOWN_COUNTRY,
+    parse_lines,
+    stage_customers,
+    stage_customers_from_lines,
+)
 
 CHECKED = ["country", "customer_segment"]
 HISTORY_COLUMNS = ["customer_id", "country", "customer_segment", "valid_from", "valid_to", "scd_id"]
@@ -48,6 +54,14 @@ def snapshot_customers(
     return scd2_apply(history.select(*HISTORY_COLUMNS), source, "customer_id", CHECKED, as_of)
 
 
+def snapshot_from_lines(
+    history: DataFrame, lines: DataFrame, overrides: DataFrame, as_of: datetime
+) -> DataFrame:
+    """:func:`snapshot_customers` over already parsed or staged lines."""
+    source = stage_customers_from_lines(lines, overrides, as_of)
+    return scd2_apply(history.select(*HISTORY_COLUMNS), source, "customer_id", CHECKED, as_of)
+
+
 def _bucket(ts: Column, cutoffs: Sequence[datetime], inclusive: bool) -> Column:
     """1-based index of the first cutoff that sees ``ts`` (``ts < cutoff``, or ``<=`` when
     inclusive); NULL when none does. Cutoffs are ascending and few."""

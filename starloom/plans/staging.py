@@ -114,7 +114,15 @@ def stage_customers(
     to the first country in code-point order (NULL last); a NULL result is 'Unknown'. The
     segment comes from the latest counted override (ties by segment), else 'Standard'.
     """
-    lines = parse_lines(raw).where(F.col("customer_id").isNotNull())
+    return stage_customers_from_lines(parse_lines(raw), overrides, as_of)
+
+
+def stage_customers_from_lines(
+    lines: DataFrame, overrides: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """:func:`stage_customers` over already parsed lines. Repeated lines never change a
+    customer's latest line, so the stored staged lines serve as well as the raw feed."""
+    lines = lines.where(F.col("customer_id").isNotNull())
     ovr = overrides.dropDuplicates()
     if as_of is not None:
         lines = lines.where(F.col("invoice_timestamp") < ts_literal(as_of))
