@@ -55,12 +55,17 @@ def dense_surrogate_key(
     )
 
 
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (a count; call it on stored inputs)."""
+    return df.count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Marks ``df`` for broadcast only after counting it and finding at most ``max_rows`` rows.
 
     Above the bound the DataFrame is returned unmarked, and Spark plans a shuffle join (with
     adaptive skew handling) instead. Call it on stored or cheap inputs: it runs a count.
     """
-    if df.count() <= max_rows:
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df

@@ -16,7 +16,7 @@ from starloom.operators.joins import (
     point_in_time_join,
     resolve_overlapping_versions,
 )
-from starloom.operators.keys import bounded_broadcast, dense_surrogate_key
+from starloom.operators.keys import bounded_broadcast, dense_surrogate_key, fits_broadcast
 from starloom.operators.scd import ts_literal
 from starloom.plans.staging import FLAG_COLUMNS, UNKNOWN_COUNTRY
 
@@ -28,6 +28,8 @@ UNKNOWN_SEGMENT = "Unknown"
 
 # Largest product dimension that is broadcast to the fact build after counting it.
 PRODUCT_BROADCAST_ROWS = 2_000_000
+# Largest customer dimension (versions) that is broadcast to the mart build after counting it.
+CUSTOMER_BROADCAST_ROWS = 2_000_000
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_sk",
@@ -198,22 +200,30 @@ def dated_sales(fact: DataFrame, dates: DataFrame, customers: DataFrame) -> Data
     """Facts whose day is in the calendar, with the day's attributes and the customer
     version's country and segment ('Unknown' for the unknown member).
 
-    The calendar is broadcast (one row per day). Unknown-customer facts, a large share of all
-    lines, skip the customer join instead of crowding one shuffle partition.
+    The calendar is broadcast (one row per day). A customer dimension within the broadcast
+    bound (counted first; pass a stored table) is broadcast too and the fact is read once.
+    A larger one is joined by shuffle, and unknown-customer facts, a large share of all lines,
+    skip that join instead of crowding the one shuffle partition that key -1 hashes to.
     """
     cal = dates.select("date_sk", "full_date", "year", "quarter", "month_number", "month_name")
     # The line's own country is not the customer's; only the version's country is reported.
     f = fact.drop("country", "customer_segment").join(F.broadcast(cal), "date_sk")
     attrs = customers.where(F.col("customer_sk") != UNKNOWN_SK).select(
-        "customer_sk", "country", "customer_segment"
+        "customer_sk", F.col("country").alias("_country"), F.col("customer_segment").alias("_segment")
     )
-    known = f.where(F.col("customer_sk") != UNKNOWN_SK).join(attrs, "customer_sk")
-    unknown = f.where(F.col("customer_sk") == UNKNOWN_SK).select(
+    unknown = F.col("customer_sk") == UNKNOWN_SK
+    if fits_broadcast(attrs, CUSTOMER_BROADCAST_ROWS):
+        joined = f.join(F.broadcast(attrs), "customer_sk", "left").where(unknown | F.col("_country").isNotNull())
+    else:
+        joined = f.where(~unknown).join(attrs, "customer_sk").unionByName(
+            f.where(unknown).select("*", F.lit(None).cast("string").alias("_country"), F.lit(None).cast("string").alias("_segment"))
+        )
+    labelled = joined.select(
         "*",
-        F.lit(UNKNOWN_COUNTRY).alias("country"),
-        F.lit(UNKNOWN_SEGMENT).alias("customer_segment"),
-    )
-    return known.unionByName(unknown).withColumn("month_start_date", month_start("full_date"))
+        F.when(unknown, F.lit(UNKNOWN_COUNTRY)).otherwise(F.col("_country")).alias("country"),
+        F.when(unknown, F.lit(UNKNOWN_SEGMENT)).otherwise(F.col("_segment")).alias("customer_segment"),
+    ).drop("_country", "_segment")
+    return labelled.withColumn("month_start_date", month_start("full_date"))
 
 
 def _zero_money() -> Column:
