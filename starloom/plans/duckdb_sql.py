@@ -603,3 +603,16 @@ opened AS (
 )
 SELECT * FROM kept UNION ALL SELECT * FROM opened
 """
+
+UNMATCHED_CUSTOMER_LINES_SQL = f"""
+WITH {_STAR},
+lost AS (
+    SELECT n.customer_id, n.invoice_timestamp
+    FROM numbered n LEFT JOIN matches m ON m.order_line_sk = n.order_line_sk AND m.rn = 1
+    WHERE n.customer_id IS NOT NULL AND n.invoice_timestamp IS NOT NULL AND m.customer_sk IS NULL
+)
+SELECT customer_id, count(*) AS line_count, min(invoice_timestamp) AS first_unmatched_timestamp,
+       max(invoice_timestamp) AS last_unmatched_timestamp,
+       customer_id IN (SELECT customer_id FROM customer_history) AS has_any_version
+FROM lost GROUP BY customer_id
+"""

@@ -125,9 +125,11 @@ class RetailWarehouse:
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        """The fact with the staged line's own columns, kept for reports."""
-        lines = warehouse.fact_lines(self.staged, self.dim_product, self.dim_date, self.dim_customer)
-        return self.store.write("fact_lines", lines)
+        """The fact with the staged line's own columns, for reports that need them.
+
+        Not stored separately: numbering the lines already checkpoints them, so this reads
+        the checkpoint and adds the per-partition offsets."""
+        return warehouse.fact_lines(self.staged, self.dim_product, self.dim_date, self.dim_customer)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -141,7 +143,7 @@ class RetailWarehouse:
     @cached_property
     def dated_sales(self) -> DataFrame:
         """Facts with a day in the calendar, with day attributes and customer country."""
-        return warehouse.dated_sales(self.fact_lines, self.dim_date, self.dim_customer)
+        return warehouse.dated_sales(self.fact_orders, self.dim_date, self.dim_customer)
 
     def star(self) -> dict[str, DataFrame]:
         return {

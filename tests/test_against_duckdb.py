@@ -48,6 +48,7 @@ CASES = [
     ("customer_country_changes", jobs.customer_country_changes, sql.CUSTOMER_COUNTRY_CHANGES_SQL),
     ("approx_top_products", jobs.approx_top_products, sql.APPROX_TOP_PRODUCTS_SQL),
     ("snapshot_customers", jobs.snapshot_customers, sql.SNAPSHOT_CUSTOMERS_SQL),
+    ("unmatched_customer_lines", jobs.unmatched_customer_lines, sql.UNMATCHED_CUSTOMER_LINES_SQL),
     ("stream_daily_country_sales", jobs.stream_daily_country_sales, sql.STREAM_DAILY_COUNTRY_SALES_SQL),
 ]
 
