@@ -57,8 +57,8 @@ WITH {_PARSED_LINES}, {_STAGED_LINES}
 SELECT * FROM staged
 """
 
-STAGE_CUSTOMERS_SQL = f"""
-WITH {_PARSED_LINES},
+# Each customer's latest country and segment over all lines and overrides, as a CTE body.
+_CUSTOMER_SOURCE = r"""
 latest AS (
     SELECT customer_id, country,
            row_number() OVER (PARTITION BY customer_id
@@ -70,11 +70,17 @@ segments AS (
            row_number() OVER (PARTITION BY customer_id
                               ORDER BY effective_from DESC, customer_segment ASC) AS rn
     FROM (SELECT DISTINCT * FROM segment_overrides)
-)
-SELECT l.customer_id, coalesce(l.country, 'Unknown') AS country,
-       coalesce(s.customer_segment, 'Standard') AS customer_segment
-FROM latest l LEFT JOIN segments s ON s.customer_id = l.customer_id AND s.rn = 1
-WHERE l.rn = 1
+),
+source AS (
+    SELECT l.customer_id, coalesce(l.country, 'Unknown') AS country,
+           coalesce(s.customer_segment, 'Standard') AS customer_segment
+    FROM latest l LEFT JOIN segments s ON s.customer_id = l.customer_id AND s.rn = 1
+    WHERE l.rn = 1
+)"""
+
+STAGE_CUSTOMERS_SQL = f"""
+WITH {_PARSED_LINES}, {_CUSTOMER_SOURCE}
+SELECT * FROM source
 """
 
 _PRODUCTS = r"""
@@ -616,3 +622,118 @@ SELECT customer_id, count(*) AS line_count, min(invoice_timestamp) AS first_unma
        customer_id IN (SELECT customer_id FROM customer_history) AS has_any_version
 FROM lost GROUP BY customer_id
 """
+
+TOP_PRODUCTS_PER_MONTH_SQL = f"""
+WITH {_STAR},
+product_sales AS (
+    SELECT s.month_start_date, s.product_sk, p.stock_code, sum(s.line_amount) AS net_sales_amount
+    FROM sales s LEFT JOIN dim_product p ON p.product_sk = s.product_sk
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY month_start_date
+                                     ORDER BY net_sales_amount DESC, stock_code ASC NULLS LAST) AS INTEGER) AS sales_rank
+    FROM product_sales WHERE product_sk IS NOT NULL AND net_sales_amount IS NOT NULL
+)
+SELECT month_start_date, sales_rank, product_sk, stock_code, net_sales_amount FROM ranked WHERE sales_rank <= 10
+"""
+
+PUBLISH_FACT_BY_MONTH_SQL = f"""
+WITH {_STAR}
+SELECT date_trunc('month', invoice_timestamp)::DATE AS month_start_date, count(*) AS row_count,
+       sum(line_amount) AS net_amount
+FROM fact GROUP BY 1
+"""
+
+ANOMALY_SAMPLES_SQL = f"""
+WITH {_RAW_TYPED},
+price_rule AS (
+    SELECT 'non_positive_price' AS rule, invoice, stock_code, description, quantity, price, customer_id, country
+    FROM typed WHERE price_number <= 0
+    ORDER BY invoice NULLS LAST, stock_code NULLS LAST, description NULLS LAST, quantity NULLS LAST,
+             price NULLS LAST, customer_id NULLS LAST, country NULLS LAST
+    LIMIT 20
+),
+quantity_rule AS (
+    SELECT 'negative_quantity' AS rule, invoice, stock_code, description, quantity, price, customer_id, country
+    FROM typed WHERE quantity_number < 0
+    ORDER BY invoice NULLS LAST, stock_code NULLS LAST, description NULLS LAST, quantity NULLS LAST,
+             price NULLS LAST, customer_id NULLS LAST, country NULLS LAST
+    LIMIT 20
+)
+SELECT * FROM price_rule UNION ALL SELECT * FROM quantity_rule
+"""
+
+VALIDATE_RAW_LINES_SQL = f"""
+WITH {_PARSED_LINES},
+both_forms AS (
+    SELECT r.*, c.invoice AS c_invoice, c.stock_code AS c_stock_code, c.invoice_date AS c_invoice_date,
+           c.quantity AS c_quantity, c.price AS c_price, c.customer_id AS c_customer_id, c.country AS c_country,
+           p.invoice_timestamp, p.quantity AS p_quantity, p.unit_price, p.customer_id AS p_customer_id
+    FROM (SELECT row_number() OVER () AS rid, * FROM invoice_lines) r
+    JOIN (SELECT row_number() OVER () AS rid, * FROM cleaned) c USING (rid)
+    JOIN (SELECT row_number() OVER () AS rid, * FROM parsed) p USING (rid)
+),
+flagged AS (
+    SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, loaded_at,
+           list_sort(list_filter([
+               CASE WHEN c_invoice IS NULL THEN 'missing_invoice' END,
+               CASE WHEN c_stock_code IS NULL THEN 'missing_stock_code' END,
+               CASE WHEN c_invoice_date IS NULL THEN 'missing_invoice_date' END,
+               CASE WHEN c_quantity IS NULL THEN 'missing_quantity' END,
+               CASE WHEN c_price IS NULL THEN 'missing_price' END,
+               CASE WHEN c_country IS NULL THEN 'missing_country' END,
+               CASE WHEN c_invoice_date IS NOT NULL AND invoice_timestamp IS NULL THEN 'bad_invoice_date' END,
+               CASE WHEN c_quantity IS NOT NULL AND p_quantity IS NULL THEN 'bad_quantity' END,
+               CASE WHEN c_price IS NOT NULL AND unit_price IS NULL THEN 'bad_price' END,
+               CASE WHEN c_customer_id IS NOT NULL AND p_customer_id IS NULL THEN 'bad_customer_id' END
+           ], lambda x: x IS NOT NULL)) AS problems
+    FROM both_forms
+)
+SELECT * FROM flagged WHERE len(problems) > 0
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+WITH {_STAR}
+SELECT 'dim_customer' AS table_name, 'customer_segment' AS column_name, customer_segment AS bad_value, count(*) AS row_count
+FROM dim_customer WHERE customer_segment NOT IN ('Standard', 'Premium', 'Unknown') GROUP BY 3
+UNION ALL
+SELECT 'mart_monthly_sales', 'month_number', CAST(month_number AS VARCHAR), count(*)
+FROM mart WHERE month_number NOT BETWEEN 1 AND 12 GROUP BY 3
+"""
+
+SCD0_CUSTOMER_COUNTRY_SQL = f"""
+WITH {_PARSED_LINES}, {_CUSTOMER_SOURCE},
+first_versions AS (
+    SELECT customer_id, arg_min(country, (valid_from, scd_id)) AS country FROM customer_history GROUP BY customer_id
+)
+SELECT coalesce(f.customer_id, s.customer_id) AS customer_id,
+       CASE WHEN f.customer_id IS NOT NULL THEN f.country ELSE s.country END AS country,
+       f.customer_id IS NULL AS is_new
+FROM first_versions f FULL OUTER JOIN source s ON s.customer_id = f.customer_id
+"""
+
+SCD3_CUSTOMER_SEGMENT_SQL = f"""
+WITH {_PARSED_LINES}, {_CUSTOMER_SOURCE},
+opened AS (
+    SELECT customer_id, arg_max(customer_segment, (valid_from, scd_id)) AS current_segment,
+           max(valid_from) AS current_from
+    FROM customer_history WHERE valid_to IS NULL GROUP BY customer_id
+),
+existing AS (
+    SELECT c.customer_id, o.current_segment,
+           (SELECT arg_max(h.customer_segment, (h.valid_from, h.scd_id)) FROM customer_history h
+             WHERE h.customer_id = c.customer_id AND h.valid_from < o.current_from
+               AND h.customer_segment IS DISTINCT FROM o.current_segment) AS previous_segment
+    FROM (SELECT DISTINCT customer_id FROM customer_history) c LEFT JOIN opened o USING (customer_id)
+)
+SELECT coalesce(e.customer_id, s.customer_id) AS customer_id,
+       CASE WHEN e.customer_id IS NOT NULL AND s.customer_id IS NOT NULL
+                 AND e.current_segment IS DISTINCT FROM s.customer_segment THEN s.customer_segment
+            WHEN e.customer_id IS NOT NULL THEN e.current_segment
+            ELSE s.customer_segment END AS current_segment,
+       CASE WHEN e.customer_id IS NOT NULL AND s.customer_id IS NOT NULL
+                 AND e.current_segment IS DISTINCT FROM s.customer_segment THEN e.current_segment
+            WHEN e.customer_id IS NOT NULL THEN e.previous_segment END AS previous_segment
+FROM existing e FULL OUTER JOIN source s ON s.customer_id = e.customer_id
+"""

@@ -49,6 +49,13 @@ CASES = [
     ("approx_top_products", jobs.approx_top_products, sql.APPROX_TOP_PRODUCTS_SQL),
     ("snapshot_customers", jobs.snapshot_customers, sql.SNAPSHOT_CUSTOMERS_SQL),
     ("unmatched_customer_lines", jobs.unmatched_customer_lines, sql.UNMATCHED_CUSTOMER_LINES_SQL),
+    ("top_products_per_month", jobs.top_products_per_month, sql.TOP_PRODUCTS_PER_MONTH_SQL),
+    ("publish_fact_by_month", jobs.publish_fact_by_month, sql.PUBLISH_FACT_BY_MONTH_SQL),
+    ("anomaly_samples", jobs.anomaly_samples, sql.ANOMALY_SAMPLES_SQL),
+    ("validate_raw_lines", jobs.validate_raw_lines, sql.VALIDATE_RAW_LINES_SQL),
+    ("check_accepted_values", jobs.check_accepted_values, sql.CHECK_ACCEPTED_VALUES_SQL),
+    ("scd0_customer_country", jobs.scd0_customer_country, sql.SCD0_CUSTOMER_COUNTRY_SQL),
+    ("scd3_customer_segment", jobs.scd3_customer_segment, sql.SCD3_CUSTOMER_SEGMENT_SQL),
     ("stream_daily_country_sales", jobs.stream_daily_country_sales, sql.STREAM_DAILY_COUNTRY_SALES_SQL),
 ]
 
