@@ -737,3 +737,56 @@ SELECT coalesce(e.customer_id, s.customer_id) AS customer_id,
             WHEN e.customer_id IS NOT NULL THEN e.previous_segment END AS previous_segment
 FROM existing e FULL OUTER JOIN source s ON s.customer_id = e.customer_id
 """
+
+SCD1_CUSTOMER_COUNTRY_SQL = f"""
+WITH {_PARSED_LINES}, {_CUSTOMER_SOURCE},
+existing AS (
+    SELECT customer_id, arg_max(country, (valid_from, scd_id)) AS country,
+           arg_max(customer_segment, (valid_from, scd_id)) AS customer_segment
+    FROM customer_history WHERE valid_to IS NULL GROUP BY customer_id
+),
+keyed AS (SELECT *, row_number() OVER (ORDER BY customer_id) AS customer_key FROM existing),
+merged AS (
+    SELECT coalesce(k.customer_id, s.customer_id) AS customer_id, k.customer_key,
+           CASE WHEN s.customer_id IS NOT NULL THEN s.country ELSE k.country END AS country,
+           CASE WHEN s.customer_id IS NOT NULL THEN s.customer_segment ELSE k.customer_segment END AS customer_segment
+    FROM keyed k FULL OUTER JOIN source s ON s.customer_id = k.customer_id
+)
+SELECT customer_id,
+       CAST(coalesce(customer_key,
+                     (SELECT count(*) FROM existing)
+                     + row_number() OVER (PARTITION BY customer_key IS NULL ORDER BY customer_id)) AS BIGINT)
+           AS customer_key,
+       country, customer_segment
+FROM merged
+"""
+
+CHECK_NOT_NULL_KEYS_SQL = f"""
+WITH {_STAR}
+SELECT 'dim_product' AS table_name, 'product_sk' AS column_name, count(*) FILTER (WHERE product_sk IS NULL) AS null_count FROM dim_product
+UNION ALL SELECT 'dim_date', 'date_sk', count(*) FILTER (WHERE date_sk IS NULL) FROM dim_date
+UNION ALL SELECT 'dim_customer', 'customer_sk', count(*) FILTER (WHERE customer_sk IS NULL) FROM dim_customer
+UNION ALL SELECT 'dim_customer', 'customer_segment', count(*) FILTER (WHERE customer_segment IS NULL) FROM dim_customer
+UNION ALL SELECT 'fact_orders', 'order_line_sk', count(*) FILTER (WHERE order_line_sk IS NULL) FROM fact
+UNION ALL SELECT 'fact_orders', 'customer_sk', count(*) FILTER (WHERE customer_sk IS NULL) FROM fact
+UNION ALL SELECT 'fact_orders', 'product_sk', count(*) FILTER (WHERE product_sk IS NULL) FROM fact
+UNION ALL SELECT 'fact_orders', 'date_sk', count(*) FILTER (WHERE date_sk IS NULL) FROM fact
+UNION ALL SELECT 'mart_monthly_sales', 'monthly_sales_sk', count(*) FILTER (WHERE monthly_sales_sk IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'month_start_date', count(*) FILTER (WHERE month_start_date IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'year', count(*) FILTER (WHERE year IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'month_number', count(*) FILTER (WHERE month_number IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'month_name', count(*) FILTER (WHERE month_name IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'country', count(*) FILTER (WHERE country IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'order_line_count', count(*) FILTER (WHERE order_line_count IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'invoice_count', count(*) FILTER (WHERE invoice_count IS NULL) FROM mart
+UNION ALL SELECT 'mart_monthly_sales', 'net_sales_amount', count(*) FILTER (WHERE net_sales_amount IS NULL) FROM mart
+"""
+
+RUN_MODELS_SQL = f"""
+WITH {_STAR}
+SELECT 'dim_product' AS table_name, count(*) AS row_count FROM dim_product
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'fact_orders', count(*) FROM fact
+UNION ALL SELECT 'mart_monthly_sales', count(*) FROM mart
+"""

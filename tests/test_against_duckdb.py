@@ -7,6 +7,7 @@ import pytest
 
 from starloom.plans import duckdb_sql as sql
 from starloom.plans import jobs
+from starloom.plans.pipeline import run_models
 from tests.conftest import assert_same
 
 CASES = [
@@ -56,6 +57,9 @@ CASES = [
     ("check_accepted_values", jobs.check_accepted_values, sql.CHECK_ACCEPTED_VALUES_SQL),
     ("scd0_customer_country", jobs.scd0_customer_country, sql.SCD0_CUSTOMER_COUNTRY_SQL),
     ("scd3_customer_segment", jobs.scd3_customer_segment, sql.SCD3_CUSTOMER_SEGMENT_SQL),
+    ("scd1_customer_country", jobs.scd1_customer_country, sql.SCD1_CUSTOMER_COUNTRY_SQL),
+    ("check_not_null_keys", jobs.check_not_null_keys, sql.CHECK_NOT_NULL_KEYS_SQL),
+    ("run_models", run_models, sql.RUN_MODELS_SQL),
     ("stream_daily_country_sales", jobs.stream_daily_country_sales, sql.STREAM_DAILY_COUNTRY_SALES_SQL),
 ]
 
