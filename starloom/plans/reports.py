@@ -310,21 +310,15 @@ def return_to_sale_match(staged: DataFrame) -> DataFrame:
         .orderBy("invoice_timestamp", "_kind", "invoice_no", "unit_price", "quantity")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    same_day = (
-        returns.unionByName(sales)
-        .withColumn("_same", F.max(F.when(F.col("_kind") == 1, sale)).over(same_day_window))
-        .where(F.col("_kind") == 0)
+    both = returns.unionByName(sales)
+    same_day = both.withColumn("_same", F.max(F.when(F.col("_kind") == 1, sale)).over(same_day_window)).where(
+        F.col("_kind") == 0
     )
 
-    daily_best = sales.groupBy(*keys, "_day").agg(F.max(sale).alias("_best"))
-    return_days = returns.select(*keys, "_day").distinct().withColumn("_best", F.lit(None).cast(daily_best.schema["_best"].dataType))
+    # One row per (customer, code, day) with a line of either kind: the day's latest sale.
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    prior = (
-        daily_best.unionByName(return_days)
-        .groupBy(*keys, "_day")
-        .agg(F.max("_best").alias("_best"))
-        .select(*keys, "_day", F.max("_best").over(earlier).alias("_prior"))
-    )
+    per_day = both.groupBy(*keys, "_day").agg(F.max(F.when(F.col("_kind") == 1, sale)).alias("_best"))
+    prior = per_day.select(*keys, "_day", F.max("_best").over(earlier).alias("_prior"))
     matched = same_day.join(prior, [*keys, "_day"], "left").withColumn(
         "_m", F.greatest(F.col("_same"), F.col("_prior"))
     )
