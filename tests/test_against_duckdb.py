@@ -61,6 +61,8 @@ CASES = [
     ("check_not_null_keys", jobs.check_not_null_keys, sql.CHECK_NOT_NULL_KEYS_SQL),
     ("run_models", run_models, sql.RUN_MODELS_SQL),
     ("stream_daily_country_sales", jobs.stream_daily_country_sales, sql.STREAM_DAILY_COUNTRY_SALES_SQL),
+    ("stream_stage_order_lines", jobs.stream_stage_order_lines, sql.STAGE_ORDER_LINES_SQL),
+    ("stream_late_line_alerts", jobs.stream_late_line_alerts, sql.STREAM_LATE_LINE_ALERTS_SQL),
 ]
 
 
