@@ -28,7 +28,6 @@ from starloom.plans.snapshots import (
     run_time,
     run_times,
     snapshot_from_lines,
-    states_at_runs,
 )
 from starloom.session import new_location
 from starloom.sources.feed import read_table

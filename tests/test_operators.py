@@ -19,7 +19,7 @@ from starloom.operators.quality import (
     history_problems,
     reconcile_totals,
 )
-from starloom.operators.sketches import approx_quantiles, stratified_sample
+from starloom.operators.sketches import approx_quantiles
 from starloom.plans import jobs
 from starloom.plans.pipeline import DECLARED_CHECKS, RECONCILIATION, RetailWarehouse
 from starloom.operators.quality import run_checks
