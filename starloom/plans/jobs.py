@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
@@ -389,7 +389,7 @@ def anomaly_samples(spark: SparkSession, folder: str) -> DataFrame:
 # Sketches and samples -------------------------------------------------------------------------
 
 
-def _line_country() -> F.Column:
+def _line_country() -> Column:
     return F.coalesce(F.col("country"), F.lit(staging.UNKNOWN_COUNTRY))
 
 
