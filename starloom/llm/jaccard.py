@@ -194,8 +194,9 @@ def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell:
         a, b = zip(*pairs) if (pairs := list(found)) else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
+    # Always a shuffled join: the candidates grow with the corpus.
     searched = (
-        source.join(dealt.select("doc_id", "cluster", "_row", "_col", "_block"), "doc_id")
+        source.join(dealt.select("doc_id", "cluster", "_row", "_col", "_block").hint("merge"), "doc_id")
         .groupBy("cluster", "_row", "_col").applyInArrow(search, "a long, b long")
     )
     return sets.select("doc_id", "n_shingles"), copies.union(searched)

@@ -17,8 +17,10 @@ _PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 #: Characters on which libraries disagree whether they are white space, or rare kinds of it. A text
 #: that holds one is encoded as a whole.
 _ODD_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
+#: A word and the signs after it. An apostrophe may belong to either, so it is not split off.
+_WORD_AND_SIGNS = re.compile(r"(.*[^\W\d_])([^\w\s']+)", re.S)
 #: Pieces kept per Python worker, and the longest piece kept.
-_CACHED, _LONGEST = 400_000, 60
+_CACHED, _LONGEST = 1_000_000, 60
 
 
 def default_tokenizer() -> str:
@@ -36,8 +38,12 @@ class TextEncoder(dict):
         self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= _LONGEST:
+        short = len(piece) <= _LONGEST
+        if short and (parts := _WORD_AND_SIGNS.fullmatch(piece)):
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if short:
             if len(self) >= _CACHED:
                 self.clear()
             self[piece] = ids
