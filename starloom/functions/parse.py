@@ -24,13 +24,21 @@ SPACE_SEPARATORS = (
 TIMESTAMP_SHAPES = ("0000-00-00 00:00:00", "0000-00-00 00:00", "0000-00-00")
 
 
+#: A decimal or exponent numeral, ASCII white space around it allowed. Spark's cast to double
+#: would also take NaN, infinities, type suffixes (12D) and hexadecimal floats.
+NUMERAL = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def clean_text(c: str | Column) -> Column:
     """Strips edge Unicode spaces (keeping tabs and case); empty text becomes NULL."""
-    stripped = F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
+    text = _col(c)
+    # Plain ASCII text, nearly all of it, needs only the cheap trim.
+    plain = F.octet_length(text) == F.char_length(text)
+    stripped = F.when(plain, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
     return F.nullif(stripped, F.lit(""))
 
 
@@ -47,7 +55,7 @@ def money_from_text(text: Column) -> Column:
 
 def float_id_from_text(text: Column) -> Column:
     """Already cleaned float-like identifier text as a bigint, rounding half to even."""
-    return F.bround(text.try_cast("double")).try_cast("bigint")
+    return F.when(text.rlike(NUMERAL), F.bround(text.try_cast("decimal(38,6)"))).try_cast("bigint")
 
 
 def timestamp_from_text(text: Column) -> Column:
@@ -98,7 +106,7 @@ def parse_raw_number(c: str | Column) -> Column:
     Spark's cast tolerates surrounding ASCII whitespace and accepts decimal and exponent
     numerals; anything else is NULL.
     """
-    return _col(c).try_cast("double")
+    return F.when(_col(c).rlike(NUMERAL), _col(c).try_cast("double"))
 
 
 def is_missing_raw(c: str | Column) -> Column:

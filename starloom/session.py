@@ -46,13 +46,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``checkpoint()`` at the configured ``spark.checkpoint.dir`` if not done yet."""
+    """Point ``checkpoint()`` at the configured ``spark.checkpoint.dir`` if not done yet, or at a
+    folder under ``starloom.warehouse.dir`` where that setting is absent."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if not ckpt:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        sc.setCheckpointDir(ckpt)
+        sc.setCheckpointDir(ckpt or f"{shared_root(spark)}/checkpoints")
 
 
 def new_location(spark: SparkSession, *parts: str) -> str:
