@@ -160,7 +160,7 @@ def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarr
             step = 64
 
 
-def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell: int = 1_500_000) -> tuple[DataFrame, DataFrame]:
     """Set sizes (``doc_id``, ``n_shingles``) and links (``a``, ``b``) whose components are those of
     all pairs with Jaccard similarity of at least ``num / den``. ``cell`` bounds the n-grams of one
     block of a search."""
@@ -170,11 +170,11 @@ def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell:
         for i, text in zip(ids, bodies):
             s = shingle_set(text, k)
             key = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-            yield i, len(s), key, scheme.signatures(s).view(np.int64)
+            yield i, len(s), scheme.size_class(max(len(s), 1)), key, scheme.signatures(s).view(np.int64)
 
     source = texts(docs).where("doc_id is not null")
     sets = stored(
-        map_rows(source, "doc_id long, n_shingles long, set_key binary, signatures array<long>", described), "ngram_sets"
+        map_rows(source, "doc_id long, n_shingles long, size_class int, set_key binary, signatures array<long>", described), "ngram_sets"
     )
     same = Window.partitionBy("signature")
     near = (
@@ -183,10 +183,14 @@ def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell:
     )
     clusters = connected_components(near)
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
-    members = stored(sets.select("doc_id", "n_shingles", "set_key").join(clusters, "doc_id"), "ngram_candidates")
-    first = members.groupBy("cluster", "set_key").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"))
-    copies = members.join(first.drop("n_shingles"), ["cluster", "set_key"]).select("a", F.col("doc_id").alias("b")).where("a < b")
-    dealt = split_groups(first.withColumnRenamed("a", "doc_id"), ["cluster"], F.col("doc_id"), F.col("n_shingles"), cell)
+    members = stored(sets.select("doc_id", "n_shingles", "size_class", "set_key").join(clusters, "doc_id"), "ngram_candidates")
+    first = members.groupBy("cluster", "set_key").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class"))
+    copies = members.join(first.select("cluster", "set_key", "a"), ["cluster", "set_key"]).select("a", F.col("doc_id").alias("b")).where("a < b")
+    # A shared passage can chain many documents into one cluster. Similar sets are in the same or
+    # neighbouring size classes, so a cluster is searched class by class, each with the next.
+    by_size = first.withColumnRenamed("a", "doc_id").withColumn("size_class", F.explode(F.expr("array(size_class, size_class - 1)")))
+    group = ["cluster", "size_class"]
+    dealt = split_groups(by_size, group, F.col("doc_id"), F.col("n_shingles"), cell)
 
     def search(cells: pa.Table) -> pa.Table:
         ids, blocks = cells["doc_id"].to_numpy(), cells["_block"].to_numpy()
@@ -196,8 +200,8 @@ def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell:
 
     # Always a shuffled join: the candidates grow with the corpus.
     searched = (
-        source.join(dealt.select("doc_id", "cluster", "_row", "_col", "_block").hint("merge"), "doc_id")
-        .groupBy("cluster", "_row", "_col").applyInArrow(search, "a long, b long")
+        source.join(dealt.select("doc_id", *group, "_row", "_col", "_block").hint("merge"), "doc_id")
+        .groupBy(*group, "_row", "_col").applyInArrow(search, "a long, b long")
     )
     return sets.select("doc_id", "n_shingles"), copies.union(searched)
 
