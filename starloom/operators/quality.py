@@ -38,6 +38,15 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     )
 
 
+def orphan_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Non-NULL values of ``col`` with no equal ``field`` in the parent, with ``row_count``.
+
+    Rows are counted per key before the join, so a key that holds a large share of the child
+    reaches it as one row."""
+    counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
+    return check_relationship(counts, col, parent, field)
+
+
 def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
     """Non-NULL values outside ``values``, with ``row_count``."""
     return (
@@ -126,8 +135,8 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check], reconcile:
         if c.kind == "unique":
             parts.append(_count(check_unique(df, c.column), c, F.count(F.lit(1))))
         elif c.kind == "relationships":
-            orphans = check_relationship(df, c.column, tables[c.parent], c.parent_column)
-            parts.append(_count(orphans, c, F.count(F.lit(1))))
+            orphans = orphan_keys(df, c.column, tables[c.parent], c.parent_column)
+            parts.append(_count(orphans, c, F.coalesce(F.sum("row_count"), F.lit(0))))
         elif c.kind == "accepted_values":
             bad = check_accepted_values(df, c.column, c.values)
             parts.append(_count(bad, c, F.coalesce(F.sum("row_count"), F.lit(0))))

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_surrogate_key
-from starloom.operators.scd import scd0_apply, scd1_apply, scd3_apply
+from starloom.operators.scd import scd0_apply, scd1_apply, scd3_apply, ts_literal
+
+
+def history_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
+    """The stored history as it stood at ``as_of``: versions opened later are gone and versions
+    closed later are open again."""
+    then = ts_literal(as_of)
+    still_open = F.col("valid_to") > then
+    return history.where(F.col("valid_from") <= then).withColumn(
+        "valid_to", F.when(~F.coalesce(still_open, F.lit(False)), F.col("valid_to"))
+    )
 
 
 def customer_country_changes(history: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from starloom.plans.pipeline import RetailWarehouse
 from starloom.plans.snapshots import CHECKED, HISTORY_COLUMNS, run_times, states_at_runs
 from starloom.session import new_location
 from starloom.sources.feed import read_table
+from starloom.sources.store import RecordLog
 
 REFRESH_COLUMNS = [
     "monthly_sales_sk",
@@ -87,19 +87,12 @@ class SnapshotSchedule:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = RecordLog(spark, f"{root.rstrip('/')}/progress", _PROGRESS)
 
     def progress(self) -> tuple[int, str] | None:
-        try:
-            row = self.spark.read.schema(_PROGRESS).json(f"{self.root}/progress").first()
-        except AnalysisException:
-            return None
+        row = self.log.latest()
         return (int(row["last_run_id"]), row["history_path"]) if row else None
 
-    def _record(self, run_id: int, path: str) -> None:
-        row = self.spark.createDataFrame([(run_id, path)], _PROGRESS).coalesce(1)
-        row.write.mode("overwrite").json(f"{self.root}/progress")
-
     def run(
         self,
         history: DataFrame,
@@ -130,7 +123,7 @@ class SnapshotSchedule:
             path = new_location(self.spark, "snapshot_schedule", f"run={run_id}")
             checked_history(merged).select(*HISTORY_COLUMNS).write.parquet(path)
             current = self.spark.read.parquet(path)
-            self._record(run_id, path)
+            self.log.add((run_id, path))
             if stop_after is not None and run_id >= stop_after:
                 break
         return current

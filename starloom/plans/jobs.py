@@ -70,24 +70,24 @@ def validate_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return RetailWarehouse(spark, folder).dim_product
+    return RetailWarehouse(spark, folder).published("dim_product")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return RetailWarehouse(spark, folder).dim_date
+    return RetailWarehouse(spark, folder).published("dim_date")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return RetailWarehouse(spark, folder).dim_customer
+    return RetailWarehouse(spark, folder).published("dim_customer")
 
 
 def fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return RetailWarehouse(spark, folder).fact_orders
+    return RetailWarehouse(spark, folder).published("fact_orders")
 
 
 def mart_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship monthly sales mart, built and stored with its star schema."""
-    return RetailWarehouse(spark, folder).mart
+    """The flagship monthly sales mart, built and stored with its dimensions."""
+    return RetailWarehouse(spark, folder).published("mart_monthly_sales")
 
 
 def publish_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +95,7 @@ def publish_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, folder)
     by_month = wh.fact_orders.withColumn("month_start_date", month_start("invoice_timestamp"))
     stored = wh.store.write("fact_orders_by_month", by_month, partition_by=["month_start_date"])
+    wh.store.publish()
     return stored.groupBy(F.col("month_start_date").cast("date").alias("month_start_date")).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("line_amount").alias("net_amount")
     )
@@ -114,12 +115,12 @@ def refresh_mart_months(spark: SparkSession, folder: str, since: datetime = date
 
 def reconcile_mart_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, folder)
-    return quality.reconcile_totals(wh.fact_orders, "line_amount", wh.mart, "net_sales_amount")
+    return quality.reconcile_totals(wh.sales, "line_amount", wh.mart, "net_sales_amount")
 
 
 def unmatched_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, folder)
-    return reports.unmatched_customer_lines(wh.fact_lines, wh.history)
+    return reports.unmatched_customer_lines(wh.keyed_lines, wh.history)
 
 
 # Checks ---------------------------------------------------------------------------------------
@@ -158,17 +159,20 @@ def check_fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
     for c in DECLARED_CHECKS:
         if c.kind != "relationships":
             continue
-        orphans = quality.check_relationship(tables[c.table], c.column, tables[c.parent], c.parent_column)
+        orphans = quality.orphan_keys(tables[c.table], c.column, tables[c.parent], c.parent_column)
         parts.append(
-            orphans.groupBy(F.col(c.column).cast("bigint").alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("fact_row_count"))
-            .select(F.lit(c.column).alias("column_name"), "key_value", "fact_row_count")
+            orphans.select(
+                F.lit(c.column).alias("column_name"),
+                F.col(c.column).cast("bigint").alias("key_value"),
+                F.col("row_count").alias("fact_row_count"),
+            )
         )
     return _union(parts)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    tables = RetailWarehouse(spark, folder).star()
+    wh = RetailWarehouse(spark, folder)
+    tables = {"dim_customer": wh.dim_customer, "mart_monthly_sales": wh.mart}
     parts = [
         quality.check_accepted_values(tables[c.table], c.column, c.values).select(
             F.lit(c.table).alias("table_name"),
@@ -203,12 +207,15 @@ def replay_snapshot_runs(spark: SparkSession, folder: str) -> DataFrame:
     return wh.store.write("customer_snapshot", replay_history(wh.raw, wh.overrides, cutoffs))
 
 
-def resume_snapshot_runs(spark: SparkSession, folder: str, from_run: int = 7) -> DataFrame:
-    """Applies every run from ``from_run`` on to the stored history, recording progress."""
+def resume_snapshot_runs(
+    spark: SparkSession, folder: str, from_run: int = 7, root: str | None = None
+) -> DataFrame:
+    """Applies every run from ``from_run`` on to the stored history, recording progress under
+    ``root``; a later call with the same root goes on after the last run applied."""
     from starloom.plans.incremental import SnapshotSchedule
 
     wh = RetailWarehouse(spark, folder)
-    schedule = SnapshotSchedule(spark, new_location(spark, "snapshot_schedule"))
+    schedule = SnapshotSchedule(spark, root or new_location(spark, "snapshot_schedule"))
     return schedule.run(wh.history, wh.raw, wh.overrides, wh.runs, from_run)
 
 
@@ -262,9 +269,16 @@ def guest_sales_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.guest_sales_share(RetailWarehouse(spark, folder).dated_sales)
 
 
+def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    wh = RetailWarehouse(spark, folder)
+    return reports.product_return_rate(
+        warehouse.lines_with_product_and_day(wh.staged, wh.dim_product, wh.dim_date)
+    )
+
+
 def sales_restated_by_current_country(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, folder)
-    return reports.sales_restated_by_current_country(wh.fact_orders, wh.dim_customer)
+    return reports.sales_restated_by_current_country(wh.sales, wh.dim_customer)
 
 
 # Reports over staged lines --------------------------------------------------------------------
@@ -290,6 +304,10 @@ def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_summary(_staged(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_lifetime_value(_staged(spark, folder))
+
+
 def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_name_variants(_staged(spark, folder))
 
@@ -317,6 +335,12 @@ def customer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history_reports.customer_country_changes(read_table(spark, folder, "customer_history"))
 
 
+def history_as_of(spark: SparkSession, folder: str, as_of: datetime = datetime(2021, 12, 1)) -> DataFrame:
+    """The customer dimension as it stood at ``as_of``, for audits."""
+    history = read_table(spark, folder, "customer_history")
+    return warehouse.dim_customer(history_reports.history_as_of(history, as_of))
+
+
 def scd0_customer_country(spark: SparkSession, folder: str) -> DataFrame:
     history = read_table(spark, folder, "customer_history")
     return history_reports.scd0_customer_country(history, stage_customers(spark, folder))
@@ -425,39 +449,43 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # Streaming ------------------------------------------------------------------------------------
 
 
-def _stream_locations(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = new_location(spark, "streams", name)
-    return f"{root}/table", f"{root}/checkpoint"
+# Each stream keeps its table and progress under ``root``: a later call with the same root goes
+# on where the last one stopped. Without a root it starts anew.
+
+
+def _stream_locations(spark: SparkSession, name: str, root: str | None) -> tuple[str, str]:
+    base = (root or new_location(spark, "streams", name)).rstrip("/")
+    return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stage_order_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stages the feed as a stream into an appended table; repeats dropped however late."""
     from starloom.streaming import jobs as streams
 
-    table, ckpt = _stream_locations(spark, "stage_order_lines")
-    return streams.stream_stage_order_lines(spark, folder, table, ckpt, "invoice_lines.parquet")
+    table, ckpt = _stream_locations(spark, "stage_order_lines", root)
+    return streams.stream_stage_order_lines(spark, folder, table, ckpt)
 
 
-def stream_daily_country_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_country_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Daily sales per line country, upserted by day as lines arrive."""
     from starloom.streaming import jobs as streams
 
-    table, ckpt = _stream_locations(spark, "daily_country_sales")
-    return streams.stream_daily_country_sales(spark, folder, table, ckpt, "invoice_lines.parquet")
+    table, ckpt = _stream_locations(spark, "daily_country_sales", root)
+    return streams.stream_daily_country_sales(spark, folder, table, ckpt)
 
 
-def stream_late_line_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_line_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One alert per staged line whose first copy landed more than a day late."""
     from starloom.streaming import jobs as streams
 
-    table, ckpt = _stream_locations(spark, "late_line_alerts")
-    return streams.stream_late_line_alerts(spark, folder, table, ckpt, "invoice_lines.parquet")
+    table, ckpt = _stream_locations(spark, "late_line_alerts", root)
+    return streams.stream_late_line_alerts(spark, folder, table, ckpt)
 
 
-def stream_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Customer history kept current from the arriving feed, one snapshot per midnight."""
     from starloom.streaming.snapshots import stream_customer_snapshot as run
 
-    root, ckpt = _stream_locations(spark, "customer_snapshot")
+    state, ckpt = _stream_locations(spark, "customer_snapshot", root)
     overrides = read_table(spark, folder, "segment_overrides")
-    return run(spark, folder, overrides, root, ckpt, "invoice_lines.parquet")
+    return run(spark, folder, overrides, state, ckpt)

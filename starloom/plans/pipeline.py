@@ -17,7 +17,7 @@ from starloom.operators.quality import Check, run_checks
 from starloom.operators.scd import checked_history
 from starloom.plans import staging, warehouse
 from starloom.plans.snapshots import HISTORY_COLUMNS, run_time, snapshot_from_lines
-from starloom.session import new_location
+from starloom.session import warehouse_root
 from starloom.sources.feed import read_table
 from starloom.sources.store import BuildStore
 
@@ -74,7 +74,7 @@ class RetailWarehouse:
     ):
         self.spark = spark
         self.folder = folder
-        self.store = store or BuildStore(spark, new_location(spark, "warehouse"))
+        self.store = store or BuildStore(spark, warehouse_root(spark))
         self._history = history
         self._raw = raw
 
@@ -135,15 +135,33 @@ class RetailWarehouse:
     def fact_orders(self) -> DataFrame:
         return self.store.write("fact_orders", self.fact_lines.select(*warehouse.FACT_COLUMNS))
 
+    @cached_property
+    def keyed_lines(self) -> DataFrame:
+        """Staged lines with their dimension keys, but no line key: what reports aggregate.
+        Numbering every line takes a global sort, which only the stored fact needs."""
+        return warehouse.keyed_lines(self.staged, self.dim_product, self.dim_date, self.dim_customer)
+
+    @property
+    def sales(self) -> DataFrame:
+        """Facts without ``order_line_sk``, read from the stored fact if this build has one."""
+        lines = self.fact_orders if "fact_orders" in self.__dict__ else self.keyed_lines
+        return lines.select(*[c for c in warehouse.FACT_COLUMNS if c != "order_line_sk"])
+
     @cached_property
     def mart(self) -> DataFrame:
-        mart = warehouse.mart_monthly_sales(self.fact_orders, self.dim_date, self.dim_customer)
+        mart = warehouse.mart_monthly_sales(self.sales, self.dim_date, self.dim_customer)
         return self.store.write("mart_monthly_sales", mart)
 
     @cached_property
     def dated_sales(self) -> DataFrame:
         """Facts with a day in the calendar, with day attributes and customer country."""
-        return warehouse.dated_sales(self.fact_orders, self.dim_date, self.dim_customer)
+        return warehouse.dated_sales(self.sales, self.dim_date, self.dim_customer)
+
+    def published(self, table: str) -> DataFrame:
+        """One table of the star schema, built with what it needs and made current."""
+        built = getattr(self, {"mart_monthly_sales": "mart"}.get(table, table))
+        self.store.publish()
+        return built
 
     def star(self) -> dict[str, DataFrame]:
         return {

@@ -17,6 +17,7 @@ from starloom.plans.warehouse import (
     line_count,
     net_amount,
     return_amount,
+    quantity_split,
     returned_quantity,
     sold_quantity,
 )
@@ -190,9 +191,31 @@ def unmatched_customer_lines(fact_lines: DataFrame, history: DataFrame) -> DataF
     )
 
 
+def product_return_rate(lines: DataFrame) -> DataFrame:
+    """Quantities sold and returned per month and product, and returned per sold. A return counts
+    in its own month, so a rate can exceed 1; it is NULL when nothing was sold."""
+    known = lines.where(F.col("date_sk").isNotNull() & F.col("product_sk").isNotNull())
+    per = known.groupBy(month_start("invoice_timestamp").alias("month_start_date"), "product_sk", "stock_code").agg(
+        *quantity_split()
+    )
+    sold = F.when(F.col("sold_quantity") > 0, F.col("sold_quantity").cast("double"))
+    return per.withColumn("return_rate", F.col("returned_or_adjusted_quantity").cast("double") / sold)
+
+
 # Reports over staged lines --------------------------------------------------------------------
 
 
+def customer_lifetime_value(lines: DataFrame) -> DataFrame:
+    """Net spend per customer and month with lines, and its total up to that month."""
+    dated = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_timestamp").isNotNull())
+    monthly = dated.groupBy("customer_id", month_start("invoice_timestamp").alias("month_start_date")).agg(
+        F.sum("line_amount").cast("decimal(28,2)").alias("net_amount")
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("month_start_date").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce(F.sum("net_amount").over(so_far), F.lit(0)).cast("decimal(38,2)")
+    return monthly.withColumn("lifetime_net_amount", total)
+
+
 def _first_months(lines: DataFrame) -> DataFrame:
     dated = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_timestamp").isNotNull())
     return dated.groupBy("customer_id").agg(month_start(F.min("invoice_timestamp")).alias("cohort_month"))

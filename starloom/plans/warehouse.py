@@ -157,21 +157,26 @@ def fact_order_key() -> list[Column]:
     ]
 
 
-def keyed_lines(
-    staged: DataFrame, products: DataFrame, dates: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """Staged lines with their product, date and point-in-time customer keys.
-
-    ``products`` should be a stored table: it is counted before being broadcast. Customer
-    versions are first made non-overlapping, so each line matches at most one.
-    """
+def lines_with_product_and_day(staged: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Staged lines with their product and date keys. ``products`` should be a stored table: it
+    is counted before being broadcast."""
     with_product = lookup_key(
         staged,
         bounded_broadcast(products.select("stock_code", "product_sk"), PRODUCT_BROADCAST_ROWS),
         "stock_code",
         "product_sk",
     )
-    with_date = lookup_date_key(with_product, dates, "invoice_timestamp", "date_sk")
+    return lookup_date_key(with_product, dates, "invoice_timestamp", "date_sk")
+
+
+def keyed_lines(
+    staged: DataFrame, products: DataFrame, dates: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Staged lines with their product, date and point-in-time customer keys.
+
+    Customer versions are first made non-overlapping, so each line matches at most one.
+    """
+    with_date = lines_with_product_and_day(staged, products, dates)
     versions = customers.where(F.col("customer_sk") != UNKNOWN_SK)
     segments = resolve_overlapping_versions(versions, "customer_id", "customer_sk")
     return point_in_time_join(

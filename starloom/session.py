@@ -54,6 +54,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(ckpt or f"{shared_root(spark)}/checkpoints")
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """The one folder under which all builds of the warehouse are stored and published."""
+    return f"{shared_root(spark)}/warehouse"
+
+
 def new_location(spark: SparkSession, *parts: str) -> str:
     """A fresh folder path under the shared root, never used before."""
     tail = "/".join(p.strip("/") for p in parts if p)

@@ -1,8 +1,8 @@
 """Versioned storage of warehouse builds.
 
 Every build writes its tables under a new folder; only when all of them are written does a
-small pointer file name that folder as current. A failed build therefore leaves the previous
-one readable, and no table is ever overwritten in place.
+record in a small log name that folder as current. A failed build therefore leaves the previous
+one readable, and no table or record is ever overwritten in place.
 """
 
 from __future__ import annotations
@@ -12,14 +12,44 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_POINTER_SCHEMA = T.StructType(
-    [T.StructField("build_id", T.StringType()), T.StructField("published_at", T.StringType())]
+_BUILD_RECORD = T.StructType(
+    [
+        T.StructField("build_id", T.StringType()),
+        T.StructField("published_at", T.StringType()),
+        T.StructField("tables", T.ArrayType(T.StringType())),
+    ]
 )
 
 
+class RecordLog:
+    """Numbered records under ``path``, only ever added to, so that a stop while one is being
+    written leaves the one before it as the latest. For one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.fields = fields
+        self.stored = T.StructType([T.StructField("record", T.LongType()), *fields.fields])
+
+    def latest(self, where: Column | None = None) -> Row | None:
+        """The newest record (that meets ``where``), or None."""
+        try:
+            records = self.spark.read.schema(self.stored).json(self.path)
+        except AnalysisException:
+            return None
+        chosen = records if where is None else records.where(where)
+        return chosen.orderBy(F.col("record").desc()).first()
+
+    def add(self, values: Sequence) -> None:
+        last = self.latest()
+        row = (last["record"] + 1 if last else 1, *values)
+        self.spark.createDataFrame([row], self.stored).coalesce(1).write.mode("append").json(self.path)
+
+
 class BuildStore:
     """Tables of one build under ``<root>/builds/<build_id>/<table>``."""
 
@@ -27,6 +57,7 @@ class BuildStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.build_id = build_id or uuid.uuid4().hex
+        self.written: list[str] = []
 
     @property
     def folder(self) -> str:
@@ -41,22 +72,24 @@ class BuildStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
+        self.written.append(table)
         return self.spark.read.parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
     def publish(self) -> None:
-        """Makes this build the current one by rewriting the one-row pointer."""
-        row = [(self.build_id, datetime.now().isoformat(timespec="seconds"))]
-        pointer = self.spark.createDataFrame(row, _POINTER_SCHEMA).coalesce(1)
-        pointer.write.mode("overwrite").json(f"{self.root}/current")
+        """Makes this build the current one for the tables written so far."""
+        now = datetime.now().isoformat(timespec="seconds")
+        _builds(self.spark, self.root).add((self.build_id, now, sorted(set(self.written))))
 
     @classmethod
-    def current(cls, spark: SparkSession, root: str) -> BuildStore | None:
-        """The last published build under ``root``, or None."""
-        try:
-            row = spark.read.schema(_POINTER_SCHEMA).json(f"{root.rstrip('/')}/current").first()
-        except AnalysisException:
-            return None
+    def current(cls, spark: SparkSession, root: str, table: str | None = None) -> BuildStore | None:
+        """The last published build under ``root`` (that holds ``table``, if named), or None."""
+        where = None if table is None else F.array_contains("tables", table)
+        row = _builds(spark, root).latest(where)
         return cls(spark, root, row["build_id"]) if row else None
+
+
+def _builds(spark: SparkSession, root: str) -> RecordLog:
+    return RecordLog(spark, f"{root.rstrip('/')}/published", _BUILD_RECORD)

@@ -11,15 +11,17 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, pattern: str = "invoice_lines*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, pattern: str = "invoice_lines*.parquet", files_per_batch: int = 1000
 ) -> DataFrame:
-    """Invoice lines arriving as Parquet files in ``folder`` (matching ``pattern``), read
-    with the feed's fixed schema, a few files per micro-batch in arrival order."""
+    """Invoice lines arriving in ``folder``, read with the feed's fixed schema, oldest files
+    first and at most ``files_per_batch`` in a micro-batch.
+
+    ``pattern`` may match single Parquet files as well as tables stored as folders of part files.
+    """
     return (
         spark.readStream.schema(INVOICE_LINES_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 

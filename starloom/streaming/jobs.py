@@ -42,7 +42,12 @@ def _run(writer, query_name: str) -> None:
 
 
 def stream_stage_order_lines(
-    spark: SparkSession, source: str, table: str, checkpoint: str, pattern: str = "invoice_lines*.parquet"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    pattern: str = "invoice_lines*.parquet",
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Appends newly arrived distinct staged lines to the Parquet table at ``table``.
 
@@ -50,7 +55,7 @@ def stream_stage_order_lines(
     same ``checkpoint`` neither loses nor repeats lines.
     """
     use_rocksdb_state(spark)
-    staged = staged_stream(read_feed_stream(spark, source, pattern))
+    staged = staged_stream(read_feed_stream(spark, source, pattern, files_per_batch))
     writer = (
         staged.writeStream.format("parquet")
         .outputMode("append")
@@ -107,7 +112,12 @@ def upsert_days(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_daily_country_sales(
-    spark: SparkSession, source: str, table: str, checkpoint: str, pattern: str = "invoice_lines*.parquet"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    pattern: str = "invoice_lines*.parquet",
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Keeps daily sales per line country current as lines arrive; late lines correct their
     day. Returns the table."""
@@ -115,7 +125,7 @@ def stream_daily_country_sales(
 
     ensure_checkpoint_dir(spark)
     use_rocksdb_state(spark)
-    totals = daily_totals(staged_stream(read_feed_stream(spark, source, pattern)))
+    totals = daily_totals(staged_stream(read_feed_stream(spark, source, pattern, files_per_batch)))
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(upsert_days(table))
@@ -173,12 +183,17 @@ def append_new_alerts(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_late_line_alerts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, pattern: str = "invoice_lines*.parquet"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    pattern: str = "invoice_lines*.parquet",
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Alerts once per staged line whose first copy landed more than 24 hours after its
     invoice time. Returns the alert table."""
     use_rocksdb_state(spark)
-    arrivals = first_arrivals(read_feed_stream(spark, source, pattern))
+    arrivals = first_arrivals(read_feed_stream(spark, source, pattern, files_per_batch))
     writer = (
         arrivals.writeStream.outputMode("update")
         .foreachBatch(append_new_alerts(table))
@@ -187,7 +202,7 @@ def stream_late_line_alerts(
     _run(writer, "late_line_alerts")
     stored = _read_if_present(spark, table)
     if stored is None:
-        return first_arrivals(spark.read.schema(INVOICE_LINES_SCHEMA).parquet(source).limit(0)).select(
+        return first_arrivals(spark.createDataFrame([], INVOICE_LINES_SCHEMA)).select(
             *LINE_KEY, "first_loaded_at", delay_hours().alias("delay_hours")
         )
     return stored.select(*LINE_KEY, "first_loaded_at", "delay_hours")

@@ -9,7 +9,8 @@ one pass: per customer, the best line and override so far are carried forward ov
 visibility days with a window, and equal consecutive states fold into versions. State between
 batches is three small tables: the landed lines by visibility day, each customer's best line
 and override so far, and the history. A progress record names the last midnight applied, so a
-restart resumes at the next one.
+restart resumes at the next one. A midnight is recorded only once the feed has moved past it;
+lines and overrides that turn up later count from the next midnight not yet applied.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from starloom.operators.scd import version_id
 from starloom.plans.snapshots import HISTORY_COLUMNS
 from starloom.plans.staging import DEFAULT_SEGMENT, UNKNOWN_COUNTRY, parse_lines
 from starloom.session import new_location
+from starloom.sources.store import RecordLog
 from starloom.streaming.feed import read_feed_stream
 
 _EPOCH = "1970-01-01"
@@ -31,13 +33,14 @@ _EPOCH = "1970-01-01"
 _PROGRESS = T.StructType(
     [
         T.StructField("last_day", T.IntegerType()),
-        T.StructField("first_day", T.IntegerType()),
         T.StructField("seen_day", T.IntegerType()),
         T.StructField("history_path", T.StringType()),
         T.StructField("best_path", T.StringType()),
     ]
 )
 
+_LANDED = "customer_id bigint, invoice_timestamp timestamp_ntz, country string, vis_day int, batch_id bigint"
+
 
 def day_number(c: Column) -> Column:
     """Days from 1970-01-01 to the date of ``c``."""
@@ -76,18 +79,15 @@ class MidnightSnapshots:
         self.spark = spark
         self.root = root.rstrip("/")
         self.overrides = overrides.dropDuplicates()
+        self.log = RecordLog(spark, f"{self.root}/progress", _PROGRESS)
 
     # progress ------------------------------------------------------------------------------
     def progress(self) -> dict | None:
-        try:
-            row = self.spark.read.schema(_PROGRESS).json(f"{self.root}/progress").first()
-        except AnalysisException:
-            return None
-        return row.asDict() if row else None
+        row = self.log.latest()
+        return {f.name: row[f.name] for f in _PROGRESS.fields} if row else None
 
     def _save(self, state: dict) -> None:
-        row = self.spark.createDataFrame([tuple(state.get(f.name) for f in _PROGRESS.fields)], _PROGRESS)
-        row.coalesce(1).write.mode("overwrite").json(f"{self.root}/progress")
+        self.log.add([state.get(f.name) for f in _PROGRESS.fields])
 
     @property
     def landed_path(self) -> str:
@@ -100,11 +100,15 @@ class MidnightSnapshots:
         lines = parse_lines(batch, keep=("loaded_at",)).where(
             F.col("customer_id").isNotNull() & F.col("invoice_timestamp").isNotNull()
         )
+        state = self.progress()
+        day = visible_day(F.col("invoice_timestamp"), F.col("loaded_at"))
+        if state is not None:
+            day = F.greatest(day, F.lit(state["last_day"] + 1))
         filed = lines.select(
             "customer_id",
             "invoice_timestamp",
             "country",
-            visible_day(F.col("invoice_timestamp"), F.col("loaded_at")).alias("vis_day"),
+            day.alias("vis_day"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         (
@@ -118,47 +122,39 @@ class MidnightSnapshots:
         ).first()
         if span["lo"] is None:
             return
-        state = self.progress() or {"first_day": span["lo"] + 1, "last_day": span["lo"], "seen_day": span["hi"]}
-        state["first_day"] = min(state["first_day"], span["lo"] + 1)
+        state = state or {"last_day": span["lo"], "seen_day": span["hi"]}
         state["seen_day"] = max(state["seen_day"], span["hi"])
-        self._save(state)
         # Every line landed before midnight of the latest arrival day is in by now.
-        self.advance(state["seen_day"])
+        if state["seen_day"] > state["last_day"]:
+            state |= self._advanced(state, state["seen_day"])
+        self._save(state)
 
     def finish(self) -> DataFrame:
-        """Applies the remaining midnights up to the day after the latest arrival and returns
-        the history."""
+        """The history as the midnight after the latest arrival would leave it. That midnight is
+        not recorded, since more lines may land before it."""
         state = self.progress()
         if state is None:
             return self.spark.createDataFrame([], _history_schema())
-        self.advance(state["seen_day"] + 1)
-        return self.history()
-
-    def history(self) -> DataFrame:
-        state = self.progress()
-        stored = _read(self.spark, state and state.get("history_path"))
-        return stored if stored is not None else self.spark.createDataFrame([], _history_schema())
+        return self.spark.read.parquet(self._advanced(state, state["seen_day"] + 1)["history_path"])
 
     # advancing -----------------------------------------------------------------------------
-    def advance(self, upto: int) -> None:
-        """Applies every midnight after the last applied one, up to day number ``upto``."""
-        state = self.progress()
+    def _advanced(self, state: dict, upto: int) -> dict:
+        """Applies every midnight after ``state`` up to day number ``upto`` and stores the result
+        in new folders; returns the changed part of the state."""
         last = state["last_day"]
-        if upto <= last:
-            return
-        first = state["first_day"]
         spark = self.spark
         best = _read(spark, state.get("best_path"))
         history = _read(spark, state.get("history_path"))
 
-        landed = spark.read.parquet(self.landed_path)
+        landed = spark.read.schema(_LANDED).parquet(self.landed_path)
         new_lines = landed.where((F.col("vis_day") > last) & (F.col("vis_day") <= upto)).select(
             "customer_id", F.col("vis_day").alias("bucket"), "invoice_timestamp", "country"
         )
-        ovr_day = F.greatest(ceiling_day(F.col("effective_from")), F.lit(first))
+        # All overrides so far, since a customer's first line may come long after its override.
+        ovr_day = F.greatest(ceiling_day(F.col("effective_from")), F.lit(last + 1))
         new_ovr = self.overrides.select(
             "customer_id", ovr_day.alias("bucket"), "effective_from", "customer_segment"
-        ).where((F.col("bucket") > last) & (F.col("bucket") <= upto))
+        ).where(F.col("bucket") <= upto)
         if best is not None:
             new_lines = new_lines.unionByName(
                 best.where(F.col("best_ts").isNotNull()).select(
@@ -219,8 +215,7 @@ class MidnightSnapshots:
         new_history.select(*HISTORY_COLUMNS).write.parquet(history_path)
         best_path = new_location(spark, "midnight_snapshots", "best")
         new_best.write.parquet(best_path)
-        state.update(last_day=upto, history_path=history_path, best_path=best_path)
-        self._save(state)
+        return {"last_day": upto, "history_path": history_path, "best_path": best_path}
 
 
 def _accumulate(line_events: DataFrame, override_events: DataFrame) -> DataFrame:
@@ -266,6 +261,7 @@ def stream_customer_snapshot(
     root: str,
     checkpoint: str,
     pattern: str = "invoice_lines*.parquet",
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Runs the snapshot stream over what has arrived and returns the history after the
     last midnight (the day after the latest arrival)."""
@@ -274,7 +270,7 @@ def stream_customer_snapshot(
     ensure_checkpoint_dir(spark)
     job = MidnightSnapshots(spark, root, overrides)
     query = (
-        read_feed_stream(spark, source, pattern)
+        read_feed_stream(spark, source, pattern, files_per_batch)
         .writeStream.foreachBatch(job.land)
         .option("checkpointLocation", checkpoint)
         .queryName("customer_snapshot")

@@ -33,12 +33,10 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("starloom.warehouse.dir", tempfile.mkdtemp(prefix="starloom-wh-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starloom-ckpt-"))
-    session.conf.set("starloom.warehouse.dir", tempfile.mkdtemp(prefix="starloom-wh-"))
     yield session
 
 

@@ -32,8 +32,10 @@ def test_fact_numbering_plan(wh):
     assert plan.count("SinglePartition") <= 1
 
 
-def test_mart_plan(wh):
-    plan = _plan(warehouse.mart_monthly_sales(wh.fact_orders, wh.dim_date, wh.dim_customer))
+def test_mart_plan(spark, small):
+    wh = RetailWarehouse(spark, small)
+    plan = _plan(warehouse.mart_monthly_sales(wh.sales, wh.dim_date, wh.dim_customer))
+    assert "rangepartitioning" not in plan  # lines are not numbered for the mart
     assert "EvalPython" not in plan
     assert "NestedLoopJoin" not in plan
     assert "SinglePartition" not in plan

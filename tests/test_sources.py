@@ -40,3 +40,18 @@ def test_tables_and_views(spark, tmp_path):
     store.publish()
     assert BuildStore.current(spark, str(tmp_path / "wh")).read("numbers").count() == 5
     assert BuildStore.current(spark, str(tmp_path / "none")) is None
+
+
+def test_builds_replace_one_another(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    for n in (3, 4):
+        store = BuildStore(spark, root)
+        store.write("numbers", spark.range(n))
+        store.publish()
+    BuildStore(spark, root).write("numbers", spark.range(9))  # fails before it is published
+    other = BuildStore(spark, root)
+    other.write("letters", spark.range(1))
+    other.publish()
+    assert BuildStore.current(spark, root).build_id == other.build_id
+    assert BuildStore.current(spark, root, "numbers").read("numbers").count() == 4
+    assert BuildStore.current(spark, root, "none") is None

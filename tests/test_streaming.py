@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.plans import duckdb_sql as sql
 from starloom.plans.staging import STAGED_COLUMNS, parse_lines, stage_order_lines
-from starloom.sources.feed import read_table
+from starloom.sources.feed import INVOICE_LINES_SCHEMA, read_table
 from starloom.streaming.jobs import (
     daily_totals,
     stream_daily_country_sales,
@@ -47,7 +48,7 @@ def landing(small, tmp_path_factory):
 
 
 def test_stream_staging_equals_batch(spark, small, landing, tmp_path):
-    got = stream_stage_order_lines(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"))
+    got = stream_stage_order_lines(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"), files_per_batch=1)
     want = stage_order_lines(read_table(spark, small, "invoice_lines")).select(*STAGED_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
 
@@ -70,13 +71,13 @@ def test_stream_staging_restart_neither_loses_nor_repeats(spark, small, tmp_path
 
 
 def test_stream_daily_sales_equals_batch(spark, small, landing, tmp_path):
-    got = stream_daily_country_sales(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"))
+    got = stream_daily_country_sales(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"), files_per_batch=1)
     want = daily_totals(stage_order_lines(read_table(spark, small, "invoice_lines")))
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
 def test_stream_late_alerts_match_sql(spark, small, landing, tmp_path):
-    got = stream_late_line_alerts(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"))
+    got = stream_late_line_alerts(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"), files_per_batch=1)
     assert_same(got, small, sql.STREAM_LATE_LINE_ALERTS_SQL)
 
 
@@ -122,8 +123,59 @@ def _brute_force_midnights(spark, folder):
 
 def test_midnight_snapshots_equal_brute_force(spark, small, landing, tmp_path):
     ovr = read_table(spark, small, "segment_overrides")
-    got = stream_customer_snapshot(spark, landing, ovr, str(tmp_path / "s"), str(tmp_path / "c"))
+    got = stream_customer_snapshot(spark, landing, ovr, str(tmp_path / "s"), str(tmp_path / "c"), files_per_batch=1)
     rows = sorted(
         (r["customer_id"], r["country"], r["customer_segment"], r["valid_from"], r["valid_to"]) for r in got.collect()
     )
     assert rows == _brute_force_midnights(spark, small)
+
+
+OVERRIDES = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("customer_segment", T.StringType()),
+        T.StructField("effective_from", T.TimestampNTZType()),
+    ]
+)
+
+
+def _land(spark, path, *lines):
+    """Appends made-up lines (customer, invoice time, arrival time) to the table at ``path``."""
+    rows = [
+        ("500001", "10001", "MUG", "1", f"{ts:%Y-%m-%d %H:%M:%S}", "2.00", f"{cid}.0", "France", landed)
+        for cid, ts, landed in lines
+    ]
+    spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def _versions(df):
+    return {(r["customer_id"], r["customer_segment"], r["valid_from"], r["valid_to"]) for r in df.collect()}
+
+
+def test_snapshot_stream_keeps_early_overrides_and_lines_landing_after_a_restart(spark, tmp_path):
+    feed = str(tmp_path / "in" / "invoice_lines.parquet")  # a table stored as a folder of part files
+    overrides = spark.createDataFrame([(2, "Premium", datetime(2021, 1, 1))], OVERRIDES)
+
+    def run():
+        return _versions(
+            stream_customer_snapshot(spark, str(tmp_path / "in"), overrides, str(tmp_path / "s"), str(tmp_path / "c"))
+        )
+
+    _land(spark, feed, (1, datetime(2022, 5, 1, 9), datetime(2022, 5, 1, 10)), (1, datetime(2022, 5, 3, 9), datetime(2022, 5, 3, 10)))
+    one = (1, "Standard", datetime(2022, 5, 2), None)
+    assert run() == {one}
+    # Later on the same day: a customer whose override is older than its first line.
+    _land(spark, feed, (2, datetime(2022, 5, 3, 11), datetime(2022, 5, 3, 12)))
+    two = (2, "Premium", datetime(2022, 5, 4), None)
+    assert run() == {one, two}
+    # A file out of order: its midnight has been applied, so it counts from the next one.
+    _land(spark, feed, (3, datetime(2022, 5, 1, 11), datetime(2022, 5, 1, 12)))
+    assert run() == {one, two, (3, "Standard", datetime(2022, 5, 4), None)}
+    assert run() == {one, two, (3, "Standard", datetime(2022, 5, 4), None)}
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
+    lines = read_table(spark, small, "invoice_lines")
+    lines.repartition(3).write.parquet(str(tmp_path / "in" / "invoice_lines.parquet"))
+    got = stream_stage_order_lines(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert got.count() == stage_order_lines(lines).count()
