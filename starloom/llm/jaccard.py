@@ -1,7 +1,7 @@
 """Exact Jaccard join of documents on word n-grams.
 
 1. Each document becomes the set of hashes of its distinct n-grams. The sorted set is cut into
-   buckets by hash range, so many that two sets within the threshold must agree on a whole
+   buckets by hash range, so many that two sets within the threshold must agree on a
    bucket. Documents sharing a bucket's signature are candidates; a passage that many documents
    quote does not make them candidates, because the rest of the bucket differs.
 2. Candidates that hang together are searched by T-occurrence: over an inverted index of their
@@ -73,7 +73,8 @@ class BucketScheme:
 
     Sizes fall into classes so that similar sets are in the same or neighbouring ones; a set is
     signed for its own class and the one below. In class c two similar sets differ in at most
-    ``changes`` hashes, so with more buckets than that some bucket is equal in both.
+    ``changes`` hashes, so all buckets beyond that many are equal in both. There are half as many
+    buckets again as changes: a set must then share many signatures to be similar to any other.
     """
 
     def __init__(self, num: int, den: int):
@@ -85,24 +86,29 @@ class BucketScheme:
             self.bounds.append(max(self.bounds[-1] + 1, (self.bounds[-1] - 1) * self.den // self.num + 1))
         return int(np.searchsorted(self.bounds, n, side="right")) - 1
 
-    def signatures(self, hashes: np.ndarray) -> np.ndarray:
-        n = len(hashes)
+    def signatures(self, hashes: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The signatures, each with the parity of its class in the lowest bit, and for either
+        parity how many of them every similar set in that class shares."""
+        n, needs = len(hashes), [1, 1]
         if not n:
-            return hashes
+            return hashes, needs
         top, found = self.size_class(n), []
         for c in {top, max(top - 1, 0)}:
             changes = (self.den - self.num) * (self.bounds[c + 1] - 1) // self.num
-            spare = 2 + changes // 50
-            buckets = changes + 1 + spare
+            buckets = changes + 3 + changes // 2
             place = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(2**63)))
-            found.append(_mix(np.add.reduceat(_mix(hashes), first) + _mix(place[first] * np.uint64(4096) + np.uint64(c))))
-            if buckets - len(first) > spare:
-                # So many empty buckets that two such sets might agree on these alone: they also
-                # share one of their smallest hashes.
+            signed = [_mix(np.add.reduceat(_mix(hashes), first) + _mix(place[first] * np.uint64(4096) + np.uint64(c)))]
+            # Buckets that are empty in both sets agree without a signature.
+            shared = len(first) - changes
+            if shared < 1:
+                # Two such sets might agree on empty buckets alone: they also share one of their
+                # smallest hashes.
                 prefix = n - (self.num * n + self.den - 1) // self.den + 1
-                found.append(_mix(hashes[:prefix] + np.uint64(1)))
-        return np.unique(np.concatenate(found))
+                signed.append(_mix(hashes[:prefix] + np.uint64(c + 1)))
+            needs[c % 2] = max(shared, 1)
+            found.append(np.concatenate(signed) & ~np.uint64(1) | np.uint64(c % 2))
+        return np.unique(np.concatenate(found)), needs
 
 
 def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, num: int, den: int) -> Iterator[tuple[int, int]]:
@@ -160,35 +166,72 @@ def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarr
             step = 64
 
 
+def _shared(signed: DataFrame) -> DataFrame:
+    """The signatures (``signature``, ``set_key``) that several sets have, with the ``lowest`` key."""
+    same = Window.partitionBy("signature")
+    return (
+        signed.select("signature", "set_key", F.min("set_key").over(same).alias("lowest"), F.max("set_key").over(same).alias("_highest"))
+        .where("lowest < _highest").drop("_highest").distinct()
+    )
+
+
+def candidate_clusters(signed: DataFrame, needs: DataFrame) -> DataFrame:
+    """Groups of sets (``set_key``, ``cluster``) that hold every pair of similar sets.
+
+    Sets are linked by common signatures. One that shares fewer than it ``needs`` with all others
+    together is similar to none of them and is left out first, so texts that merely quote the same
+    passages seldom chain into a cluster. Leaving sets out can take signatures from others, hence
+    the second pass.
+    """
+    shared = stored(_shared(signed), "shared_signatures")
+    parity = F.col("signature").bitwiseAND(1).cast("int").alias("parity")
+    for _ in range(2):
+        counts = shared.groupBy("set_key", parity).agg(F.count("*").alias("_n"))
+        enough = counts.join(needs, "set_key").where("_n >= needs[parity]").select("set_key", "parity")
+        left = shared.select("signature", "set_key", parity).join(enough, ["set_key", "parity"], "left_semi")
+        shared = stored(_shared(left), "shared_signatures")
+    found = connected_components(shared.select(F.col("lowest").alias("a"), F.col("set_key").alias("b")))
+    return found.union(found.select("component", "component").distinct()).toDF("set_key", "cluster")
+
+
 def jaccard_links(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5, cell: int = 1_500_000) -> tuple[DataFrame, DataFrame]:
     """Set sizes (``doc_id``, ``n_shingles``) and links (``a``, ``b``) whose components are those of
     all pairs with Jaccard similarity of at least ``num / den``. ``cell`` bounds the n-grams of one
     block of a search."""
     scheme = BucketScheme(num, den)
 
-    def described(ids, bodies):
+    def keyed(ids, bodies):
         for i, text in zip(ids, bodies):
             s = shingle_set(text, k)
-            key = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-            yield i, len(s), scheme.size_class(max(len(s), 1)), key, scheme.signatures(s).view(np.int64)
+            key = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None
+            yield i, s, key
+
+    def described(ids, bodies):
+        for i, s, key in keyed(ids, bodies):
+            yield i, len(s), scheme.size_class(max(len(s), 1)), key, scheme.signatures(s)[1]
+
+    def signed(ids, bodies):
+        # Copies next to one another are signed once.
+        for key, s in {key: s for _, s, key in keyed(ids, bodies) if len(s)}.items():
+            yield key, scheme.signatures(s)[0].view(np.int64)
 
     source = texts(docs).where("doc_id is not null")
-    sets = stored(
-        map_rows(source, "doc_id long, n_shingles long, size_class int, set_key binary, signatures array<long>", described), "ngram_sets"
-    )
-    same = Window.partitionBy("signature")
-    near = (
-        sets.select("doc_id", F.explode("signatures").alias("signature"))
-        .select(F.min("doc_id").over(same).alias("a"), F.col("doc_id").alias("b")).where("a < b").distinct()
+    sets = stored(map_rows(source, "doc_id long, n_shingles long, size_class int, set_key long, needs array<int>", described), "ngram_sets")
+    # Signatures take more room than the texts, so they are made again rather than stored.
+    signatures = map_rows(source, "set_key long, signatures array<long>", signed).select("set_key", F.explode("signatures").alias("signature"))
+    # Equal sets are searched once, by the document with the smallest id.
+    distinct = stored(
+        sets.where("set_key is not null").groupBy("set_key")
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class"),
+             F.max("needs").alias("needs")),
+        "distinct_sets",
     )
-    clusters = connected_components(near)
-    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
-    members = stored(sets.select("doc_id", "n_shingles", "size_class", "set_key").join(clusters, "doc_id"), "ngram_candidates")
-    first = members.groupBy("cluster", "set_key").agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class"))
-    copies = members.join(first.select("cluster", "set_key", "a"), ["cluster", "set_key"]).select("a", F.col("doc_id").alias("b")).where("a < b")
-    # A shared passage can chain many documents into one cluster. Similar sets are in the same or
-    # neighbouring size classes, so a cluster is searched class by class, each with the next.
-    by_size = first.withColumnRenamed("a", "doc_id").withColumn("size_class", F.explode(F.expr("array(size_class, size_class - 1)")))
+    copies = sets.join(distinct.select("set_key", "first_id"), "set_key").where("first_id < doc_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
+    clusters = candidate_clusters(signatures, distinct.select("set_key", "needs"))
+    members = distinct.withColumnRenamed("first_id", "doc_id").join(clusters, "set_key").drop("needs", "set_key")
+    # Similar sets are in the same or neighbouring size classes, so a cluster is searched class by
+    # class, each with the next.
+    by_size = stored(members.withColumn("size_class", F.explode(F.expr("array(size_class, size_class - 1)"))), "ngram_candidates")
     group = ["cluster", "size_class"]
     dealt = split_groups(by_size, group, F.col("doc_id"), F.col("n_shingles"), cell)
 

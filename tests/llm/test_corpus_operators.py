@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.jaccard import BucketScheme, jaccard_components, keep_one_per_component, shingle_set
+from starloom.llm.jaccard import BucketScheme, candidate_clusters, jaccard_components, keep_one_per_component, shingle_set
 from starloom.llm.mixing import mix_sources, repeat_to_weights, source_rates
 from starloom.llm.sphere_filters import near_duplicate_vectors
 
@@ -65,12 +65,26 @@ def test_jaccard_components_are_exact(spark, k, num, den):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
-def test_similar_sets_share_a_signature():
+def test_similar_sets_share_the_signatures_they_need():
     scheme, draw = BucketScheme(85, 100), np.random.default_rng(5)
     for n in [*range(1, 60), 100, 999, 5000]:
         full = np.unique(draw.integers(0, 2**64, n, np.uint64))
         less = np.delete(full, draw.permutation(len(full))[: len(full) * 15 // 100])
-        assert np.intersect1d(scheme.signatures(full), scheme.signatures(less)).size
+        (a, a_needs), (b, b_needs) = scheme.signatures(full), scheme.signatures(less)
+        parity = scheme.size_class(len(less)) % 2
+        common = (np.intersect1d(a, b) % 2 == parity).sum()
+        assert common >= max(a_needs[parity], b_needs[parity]) >= 1
+
+
+def test_documents_that_quote_the_same_passages_are_no_candidates(spark):
+    draw = np.random.default_rng(8)
+    scheme, passages = BucketScheme(4, 5), draw.integers(0, 2**64, (3, 100), np.uint64)
+    sets = [np.unique(np.r_[passages[i % 3], draw.integers(0, 2**64, 200, np.uint64)]) for i in range(60)]
+    sets += [np.unique(np.r_[sets[0][5:], draw.integers(0, 2**64, 5, np.uint64)])]
+    signed = [(i, *scheme.signatures(s)) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame([(i, s.view(np.int64).tolist(), n) for i, s, n in signed], "set_key long, signatures array<long>, needs array<int>")
+    found = candidate_clusters(frame.select("set_key", F.explode("signatures").alias("signature")), frame.select("set_key", "needs"))
+    assert sorted(r.set_key for r in found.collect()) == [0, 60]
 
 
 def test_one_document_of_each_group_stays(spark):
