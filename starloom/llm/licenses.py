@@ -1,7 +1,8 @@
 """License scan by template-markup matching.
 
-A template is a license notice with markup: ``[[...]]`` is an optional region, ``<<n>>`` a
-replaceable one of at most n words; all other words are mandatory. Each template is compiled
+A template is a license notice with markup: ``[[a|b]]`` is an optional region in one of the given
+wordings, ``((a|b))`` a mandatory one, ``<<n>>`` a replaceable one of at most n words; all other
+words are mandatory. Each template is compiled
 into an automaton over words, which accepts a stretch of text only when every mandatory word
 stands there in order, with nothing between but the regions the markup allows.
 """
@@ -22,23 +23,37 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: How a notice leads to the name of its license, and Creative Commons to its elements.
+_UNDER = "under [[the terms of|the terms and conditions of]] [[a|an|the]]"
+_COMMONS = f"{_UNDER} creative commons attribution"
+_VERSION = "((1 0|2 0|2 5|3 0|4 0))"
+
 #: Notices with markup; several templates may share a label.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
             " [[and associated documentation files]] <<4>> to deal in the software without restriction"),
-    ("apache-2", "licensed under the apache license version 2 [[0]] [[the license]]"),
+    ("mit", "under the terms of the mit license"),
+    ("apache-2", f"{_UNDER} apache license [[version|v]] ((2|v2))"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
             " provided that the following conditions are met"),
-    ("gpl-3", "licensed under the gnu general public license [[as published by the free software foundation]]"
-              " [[either]] version 3"),
-    ("gpl-2", "licensed under the gnu general public license [[as published by the free software foundation]]"
-              " [[either]] version 2"),
+    ("bsd", f"{_UNDER} [[new|modified|revised|simplified|2 clause|3 clause]] bsd [[2 clause|3 clause|style]] license"),
+    *((f"gpl-{n}", f"{_UNDER} {notice}") for n in (2, 3) for notice in (
+        "gnu general public license [[gpl]] [[as published by the free software foundation]] [[inc]] [[either]]"
+        f" ((version {n}|v{n}))",
+        f"version {n} [[or later|or any later version]] of the gnu general public license",
+    )),
     ("mpl-2", "subject to the terms of the mozilla public license <<1>> 2 0"),
-    ("cc-by-nc", "licensed under [[a]] [[the]] creative commons attribution noncommercial <<3>> license"),
-    ("cc-by-sa", "licensed under [[a]] [[the]] creative commons attribution sharealike <<3>> license"),
-    ("cc-by-sa", "licensed under cc by sa"),
-    ("cc-by", "licensed under cc by 4 0 [[international]]"),
-    ("all-rights-reserved", "copyright [[c]] <<8>> all rights reserved"),
+    ("mpl-2", f"{_UNDER} mozilla public license [[mpl]] [[version|v]] ((2 0|v2 0))"),
+    # As the phrase does, cc-by-nc stands for all licenses with the NonCommercial element.
+    ("cc-by-nc", f"{_COMMONS} ((noncommercial|non commercial))"),
+    ("cc-by-nc-sa", f"{_COMMONS} ((noncommercial|non commercial)) ((sharealike|share alike))"),
+    ("cc-by-nc-sa", f"{_UNDER} cc by nc sa"),
+    ("cc-by-sa", f"{_COMMONS} ((sharealike|share alike))"),
+    ("cc-by-sa", f"{_UNDER} cc by sa"),
+    ("cc-by", f"{_COMMONS} {_VERSION}"),
+    ("cc-by", f"{_COMMONS} [[international|unported]] license"),
+    ("cc-by", f"{_UNDER} cc by {_VERSION}"),
+    ("all-rights-reserved", "all rights reserved"),
 ]
 
 #: Turns A-Z into lower case and every other ASCII character but letters and digits into a space.
@@ -52,6 +67,9 @@ def license_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
+_MARKUP = re.compile(r"\[\[(.*?)\]\]|\(\((.*?)\)\)|<<(\d+)>>|(\S+)")
+
+
 class TemplateAutomaton:
     """Word automaton of one template. ``edges[state]`` maps a word to the next state; None as
     word means any word, and ``skips[state]`` lists states reachable without reading one."""
@@ -59,16 +77,32 @@ class TemplateAutomaton:
     def __init__(self, markup: str):
         self.edges: list[dict] = [{}]
         self.skips: list[list[int]] = [[]]
-        for optional, gap, word in re.findall(r"\[\[(.*?)\]\]|<<(\d+)>>|(\S+)", markup):
+        for optional, choice, gap, word in _MARKUP.findall(markup):
             start = len(self.edges) - 1
-            for w in optional.split() if optional else [None] * int(gap) if gap else [word]:
-                self.edges[-1][w and w.encode()] = len(self.edges)
-                if gap:
+            if gap:
+                for _ in range(int(gap)):
                     self.skips[-1].append(len(self.edges))
-                self.edges.append({})
-                self.skips.append([])
-            if optional:
-                self.skips[start].append(len(self.edges) - 1)
+                    self._step(None)
+                continue
+            ends = [start] if optional else []
+            for wording in (optional or choice or word).split("|"):
+                self.skips[start].append(self._state())
+                for w in wording.split():
+                    self._step(w.encode())
+                ends.append(len(self.edges) - 1)
+            join = self._state()
+            for end in ends:
+                self.skips[end].append(join)
+
+    def _state(self) -> int:
+        self.edges.append({})
+        self.skips.append([])
+        return len(self.edges) - 1
+
+    def _step(self, word: bytes | None) -> None:
+        """A new last state, reached from the one before by ``word``."""
+        self.edges[-1][word] = len(self.edges)
+        self._state()
 
     def _closure(self, states: set[int]) -> set[int]:
         todo = list(states)
@@ -93,20 +127,23 @@ class TemplateAutomaton:
 
 
 @lru_cache(maxsize=1)
-def _automata() -> list[tuple[str, TemplateAutomaton, bytes]]:
-    """Label, automaton and opening words (before any markup), which locate its candidate starts."""
+def _automata() -> list[tuple[str, TemplateAutomaton, list[bytes]]]:
+    """Label, automaton and mandatory runs of words. The first run opens the template and locates
+    its candidate starts; a text without one of the others cannot match."""
     found = []
     for label, markup in TEMPLATES:
-        opening = re.split(r"\[\[|<<", markup)[0].strip()
-        found.append((label, TemplateAutomaton(markup), f" {opening} ".encode()))
+        runs = re.split(r"\[\[.*?\]\]|\(\(.*?\)\)|<<\d+>>", markup)
+        found.append((label, TemplateAutomaton(markup), [f" {r.strip()} ".encode() for r in runs if r.strip()]))
     return found
 
 
 def _places(line: bytes, phrase: bytes) -> list[int]:
     """Word positions where ``phrase`` stands in ``line``; both have single spaces around words."""
-    found, at = [], line.find(phrase)
+    found, at, word, counted = [], line.find(phrase), 0, 0
     while at >= 0:
-        found.append(line.count(b" ", 0, at))
+        word += line.count(b" ", counted, at)
+        counted = at
+        found.append(word)
         at = line.find(phrase, at + 1)
     return found
 
@@ -118,8 +155,9 @@ def scan_text(text: str) -> tuple:
     base = [(at, label) for phrase, label in PHRASES.items() for at in _places(line, f" {phrase} ".encode())]
     matched = {
         label
-        for label, automaton, opening in _automata()
-        for at in _places(line, opening)
+        for label, automaton, runs in _automata()
+        if all(run in line for run in reversed(runs))
+        for at in _places(line, runs[0])
         if automaton.accepts_at(words, at) > at
     }
     starts, named = [at for at, _ in base], {label for _, label in base}
