@@ -2,7 +2,7 @@
 
 A template is a license notice with markup: ``[[a|b]]`` is an optional region in one of the given
 wordings, ``((a|b))`` a mandatory one, ``<<n>>`` a replaceable one of at most n words; all other
-words are mandatory. Each template is compiled
+words are mandatory. After ``//`` the text itself may end, as in an excerpt. Each template is compiled
 into an automaton over words, which accepts a stretch of text only when every mandatory word
 stands there in order, with nothing between but the regions the markup allows.
 """
@@ -28,14 +28,50 @@ _UNDER = "under [[the terms of|the terms and conditions of]] [[a|an|the]]"
 _COMMONS = f"{_UNDER} creative commons attribution"
 _VERSION = "((1 0|2 0|2 5|3 0|4 0))"
 
+#: Parts of the BSD licenses. The third condition and the one on advertising are in some of them only.
+_BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted"
+    " provided that the following conditions are met // [[1|a|i]] ((redistributions|redistribution)) of source code must retain"
+    " the above copyright ((notice|notices)) this list of conditions and the following disclaimer [[2|b|ii]]"
+    " ((redistributions|redistribution)) in binary form must reproduce the above copyright ((notice|notices)) this list of"
+    " conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+)
+_BSD_ADVERTISING = (
+    " [[3|c|iii]] all advertising materials mentioning features or use of this software must display the following"
+    " ((acknowledgement|acknowledgment)) this product includes software developed by <<16>>"
+)
+_BSD_NAMES = (
+    " [[3|4|c|d|iii|iv]] ((neither|neither the name of|neither the names of)) <<12>> nor the names of <<4>> contributors"
+    " may be used to endorse or promote products derived from this software without specific prior written permission"
+)
+_BSD_AUTHOR = (
+    " [[3|c|iii]] the ((name|names)) of <<8>> may not be used to endorse or promote products derived from this software"
+    " without specific prior written permission"
+)
+_BSD_END = (
+    " this software is provided by <<12>> ((as is|“as is”)) and any express or implied warranties including but not limited to the"
+    " implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<12>>"
+    " be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to"
+    " procurement of substitute goods or services loss of use data or profits or business interruption however caused and"
+    " on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in"
+    " any way out of the use of this software even if advised of the possibility of such damage"
+)
+
 #: Notices with markup; several templates may share a label.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
-            " [[and associated documentation files]] <<4>> to deal in the software without restriction"),
+            " [[and associated documentation files]] <<4>> to deal in the software without restriction // including without"
+            " limitation the rights to use copy modify merge publish distribute ((sublicense|sub license)) and or sell copies of the software"
+            " and to permit persons to whom the software is furnished to do so subject to the following conditions [[1]] the"
+            " above copyright notice and this permission notice [[including the next paragraph]] shall be included in all"
+            " copies or substantial portions of the software [[2]] the software is provided ((as is|“as is”)) without warranty of any kind"
+            " express or implied including but not limited to the warranties of merchantability fitness for a particular"
+            " purpose and ((noninfringement|non infringement)) in no event shall <<12>> be liable for any claim damages or"
+            " other liability whether in an action of contract tort or otherwise arising from out of or in connection with"
+            " the software or the use or other dealings in the software"),
     ("mit", "under the terms of the mit license"),
     ("apache-2", f"{_UNDER} apache license [[version|v]] ((2|v2))"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
-            " provided that the following conditions are met"),
+    *(("bsd", _BSD_START + more + _BSD_END) for more in ("", _BSD_NAMES, _BSD_AUTHOR, _BSD_ADVERTISING + _BSD_NAMES)),
     ("bsd", f"{_UNDER} [[new|modified|revised|simplified|2 clause|3 clause]] bsd [[2 clause|3 clause|style]] license"),
     *((f"gpl-{n}", f"{_UNDER} {notice}") for n in (2, 3) for notice in (
         "gnu general public license [[gpl]] [[as published by the free software foundation]] [[inc]] [[either]]"
@@ -72,13 +108,18 @@ _MARKUP = re.compile(r"\[\[(.*?)\]\]|\(\((.*?)\)\)|<<(\d+)>>|(\S+)")
 
 class TemplateAutomaton:
     """Word automaton of one template. ``edges[state]`` maps a word to the next state; None as
-    word means any word, and ``skips[state]`` lists states reachable without reading one."""
+    word means any word, and ``skips[state]`` lists states reachable without reading one. From the
+    state ``cut`` on, the text may end."""
 
     def __init__(self, markup: str):
         self.edges: list[dict] = [{}]
         self.skips: list[list[int]] = [[]]
+        self.cut: int | None = None
         for optional, choice, gap, word in _MARKUP.findall(markup):
             start = len(self.edges) - 1
+            if word == "//":
+                self.cut = start
+                continue
             if gap:
                 for _ in range(int(gap)):
                     self.skips[-1].append(len(self.edges))
@@ -113,26 +154,28 @@ class TemplateAutomaton:
                     todo.append(s)
         return states
 
-    def accepts_at(self, words: list[bytes], at: int) -> int:
-        """End of the longest accepted stretch that starts at word ``at``, or -1."""
-        states, end, last = self._closure({0}), -1, len(self.edges) - 1
-        for i in range(at, len(words) + 1):
-            if last in states:
-                end = i
-            if i == len(words) or not states:
+    def score_at(self, words: list[bytes], at: int) -> float:
+        """1 if the whole template stands at word ``at``, 0.8 if the text ends within it after the
+        cut, else 0."""
+        states, last = self._closure({0}), len(self.edges) - 1
+        for word in words[at:]:
+            if last in states or not states:
                 break
-            step = {t for s in states for w in (words[i], None) if (t := self.edges[s].get(w)) is not None}
+            step = {t for s in states for w in (word, None) if (t := self.edges[s].get(w)) is not None}
             states = self._closure(step)
-        return end
+        else:
+            if last not in states and self.cut is not None and max(states, default=-1) >= self.cut:
+                return 0.8
+        return 1.0 if last in states else 0.0
 
 
 @lru_cache(maxsize=1)
 def _automata() -> list[tuple[str, TemplateAutomaton, list[bytes]]]:
     """Label, automaton and mandatory runs of words. The first run opens the template and locates
-    its candidate starts; a text without one of the others cannot match."""
+    its candidate starts; a text without one of the others, up to the cut, cannot match."""
     found = []
     for label, markup in TEMPLATES:
-        runs = re.split(r"\[\[.*?\]\]|\(\(.*?\)\)|<<\d+>>", markup)
+        runs = re.split(r"\[\[.*?\]\]|\(\(.*?\)\)|<<\d+>>", markup.split("//")[0])
         found.append((label, TemplateAutomaton(markup), [f" {r.strip()} ".encode() for r in runs if r.strip()]))
     return found
 
@@ -153,18 +196,17 @@ def scan_text(text: str) -> tuple:
     words = license_words(text)
     line = b" " + b" ".join(words) + b" "
     base = [(at, label) for phrase, label in PHRASES.items() for at in _places(line, f" {phrase} ".encode())]
-    matched = {
-        label
-        for label, automaton, runs in _automata()
-        if all(run in line for run in reversed(runs))
-        for at in _places(line, runs[0])
-        if automaton.accepts_at(words, at) > at
-    }
+    matched: dict[str, float] = {}
+    for label, automaton, runs in _automata():
+        if all(run in line for run in reversed(runs)):
+            score = max((automaton.score_at(words, at) for at in _places(line, runs[0])), default=0.0)
+            if score:
+                matched[label] = max(score, matched.get(label, 0.0))
     starts, named = [at for at, _ in base], {label for _, label in base}
-    score = 1.0 if matched else 0.8 if named else 0.0
+    score = max([*matched.values(), 0.8 if named else 0.0])
     return (
         len(words), len(base), min(starts, default=None), max(starts, default=None),
-        ",".join(sorted(named)), ",".join(sorted(named | matched)), score,
+        ",".join(sorted(named)), ",".join(sorted(named | matched.keys())), score,
     )
 
 
@@ -173,7 +215,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     One row per input row: ``n_words``; ``n_base`` places of license phrases with the word
     positions of the first and last; ``base_labels`` of the phrases; ``labels``, which adds those
-    of matched templates; ``score``, 1 for a matched template, 0.8 for a phrase alone, else 0.
+    of matched templates; ``score``, 1 for a matched template, 0.8 for a phrase or an excerpt that
+    ends the text, else 0. A license with changed or added conditions matches no template.
     A null text counts as empty: no words, no labels, null positions. Repeated rows give repeated
     results and other columns are ignored.
     """
