@@ -2,18 +2,23 @@
 
 The field tags the tokens of a text as the beginning of a secret (B), its inside (I) or outside
 (O) from each token's shape, its neighbouring words and features of the whole text, and is
-decoded with the Viterbi algorithm. It is trained here, on tokens that the fixed patterns mark.
+decoded with the Viterbi algorithm. It is trained here, on tokens that the fixed patterns mark and on
+made-up credentials of the usual kinds among harmless names.
 
 A token can only be tagged B or I when it may be a credential at all: eight or more characters
-with a digit and a letter (``eligible_tokens``). All others are O by definition, so
+with a digit and a letter, or twenty with letters of both cases (``eligible_tokens``). All others are O by definition, so
 a text falls apart at them into short chains, which are decoded apart with the same result.
 """
 
 from __future__ import annotations
 
+import json
+import random
 import re
+from base64 import urlsafe_b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from zlib import crc32
 
 import numpy as np
@@ -30,8 +35,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-#: Whole runs of credential characters with a digit.
-_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+")
+#: Whole runs of credential characters with a digit, or of twenty and more.
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z+/_=-]{20,}+[A-Za-z0-9+/_=-]*+|[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+)")
+_DIGIT = re.compile(r"[0-9]")
+_SOLID = re.compile(r"[A-Za-z0-9]+")
+_WORDY = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}|[0-9]{4,}")
 _LETTER = re.compile(r"[A-Za-z]")
 _BEFORE = re.compile(r"[^\W\d_]+|[^\s\w]", re.A)
 TAGS = "OBI"
@@ -60,7 +68,10 @@ def _shape(token: str) -> str:
 
 def eligible_tokens(text: str) -> Iterator[re.Match]:
     """Tokens that may be part of a secret."""
-    return (m for m in _RUN.finditer(text) if m.end() - m.start() >= 8 and _LETTER.search(m[0]))
+    return (
+        m for m in _RUN.finditer(text)
+        if m.end() - m.start() >= 8 and (_LETTER.search(m[0]) if _DIGIT.search(m[0]) else m[0].lower() != m[0] != m[0].upper())
+    )
 
 
 def chains(text: str) -> Iterator[list[tuple[int, int, list[str]]]]:
@@ -71,9 +82,12 @@ def chains(text: str) -> Iterator[list[tuple[int, int, list[str]]]]:
         token = m[0]
         around = _BEFORE.findall(text[max(0, m.start() - 24) : m.start()].lower())[-3:]
         letters = len(set(token))
+        solid = max(_SOLID.findall(token), key=len)
+        wordy = sum(map(len, _WORDY.findall(token))) * 5 // len(token)
         features = [
             f"shape={_shape(token)}", f"file={busy}", f"variety={min(letters // 4, 6)}",
             f"switches={min(len(re.findall('[a-zA-Z][0-9]|[0-9][a-zA-Z]', token)), 8)}",
+            f"solid={min(len(solid) // 4, 9)}", f"wordy={wordy}", f"both={wordy},{min(len(solid) // 8, 4)}",
             f"hex={not token.strip('0123456789abcdef')}", *(f"before{i}={w}" for i, w in enumerate(around[::-1])),
             f"after={text[m.end() : m.end() + 1]}",
         ]
@@ -88,10 +102,12 @@ def chains(text: str) -> Iterator[list[tuple[int, int, list[str]]]]:
 @dataclass
 class ChainModel:
     """``emit``: a row of three tag weights by hashed feature; ``move``: tag to tag, the row
-    after the last standing for the start of a chain."""
+    after the last standing for the start of a chain; ``margin``: how much surer than O a secret
+    must be."""
 
     emit: np.ndarray
     move: np.ndarray
+    margin: float = 0.0
 
     def scores(self, features: list[list[str]]) -> np.ndarray:
         return np.array([self.emit[slots(f, len(self.emit))].sum(axis=0) for f in features])
@@ -153,7 +169,12 @@ def fit_chain_model(examples: list[tuple[list[list[str]], str]], size: int = 1 <
 
 def weak_tags(text: str, chain: list[tuple[int, int, list[str]]]) -> str:
     """Tags of a chain as the fixed patterns mark them."""
-    spans, tags, last = pattern_spans(text), "", None
+    return span_tags(pattern_spans(text), chain)
+
+
+def span_tags(spans: list[tuple[int, str, int]], chain: list[tuple[int, int, list[str]]]) -> str:
+    """Tags of a chain whose secrets are ``spans``."""
+    tags, last = "", None
     for start, end, _ in chain:
         inside = next((s for s in spans if s[0] <= start and end <= s[2]), None)
         tags += "O" if inside is None else "I" if inside == last else "B"
@@ -167,11 +188,63 @@ def harmless_names(text: str) -> str:
     return " ".join(f"{w} {w}{'-_'[n % 2] * (n % 3 > 0)}{crc32(w.encode()) % 10 ** (n % 4 + 2):05d}" for n, w in enumerate(words))
 
 
+def made_up_line(seed: int) -> tuple[str, list[tuple[int, str, int]]]:
+    """A line with a made-up credential, for even seeds, or a harmless name, and the credential's span."""
+    draw = random.Random(seed)
+
+    def some(alphabet: str, n: int) -> str:
+        return "".join(draw.choices(alphabet, k=n))
+
+    def word() -> str:
+        return "".join(draw.choice("bcdfghklmnprstvw") + draw.choice("aeiou") + draw.choice(["", "n", "r", "s"]) for _ in range(draw.randint(1, 4)))
+
+    def encoded(**claims) -> str:
+        return urlsafe_b64encode(json.dumps(claims, separators=(",", ":")).encode()).decode().rstrip("=")
+
+    plain, number = ascii_letters + digits, str(draw.randint(1, 10 ** draw.randint(1, 8)))
+    if seed % 2 == 0:
+        token = draw.choice([
+            lambda: draw.choice(["ghp_", "gho_", "ghs_", "npm_"]) + some(plain, 36),
+            lambda: draw.choice(["sk-", "sk_live_", "rk_live_", "glpat-", "hf_"]) + some(plain, draw.randint(20, 48)),
+            lambda: draw.choice(["sk-proj-", "sk-ant-", "AIza", "SG", ""]) + some(plain + "-_", draw.randint(35, 90)),
+            lambda: f"xoxb-{some(digits, 12)}-{some(digits, 12)}-{some(plain, 24)}",
+            lambda: ".".join([encoded(alg=draw.choice(["HS256", "RS256"]), typ="JWT"), encoded(sub=number, name=word(), iat=draw.randint(10**9, 2 * 10**9)), some(plain + "-_", 43)]),
+            lambda: some(plain + "+/", 40),
+            lambda: some(plain, draw.randint(24, 64)),
+        ])()
+    else:
+        names = [word() for _ in range(draw.randint(1, 6))]
+        token = draw.choice([
+            lambda: names[0] + draw.choice(["", "-", "_"]) + number,
+            lambda: draw.choice("-_/").join([*names, number]),
+            lambda: "/" + "/".join([*names, number, word()]),
+            lambda: "".join(w.capitalize() for w in names) + draw.choice(["", number, "V2"]),
+            lambda: "/".join(w.capitalize() for w in [*names, word(), word()]),
+            lambda: "_".join(names).upper() + "_" + number,
+            lambda: f"20{some(digits, 2)}-0{some('123456789', 1)}-1{some(digits, 1)}T1{some(digits, 1)}",
+            lambda: "-".join(some("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)),
+            lambda: some("0123456789abcdef", draw.randint(8, 12)),
+            lambda: some(plain, draw.randint(8, 11)),
+            lambda: f"{some(ascii_uppercase, 2)}-{some(digits, 5)}-{some(ascii_uppercase + digits, 4)}",
+            lambda: some(ascii_lowercase, 1) + number + "x" + number + word(),
+        ])()
+    before = f"{word()} {word()}" + draw.choice([" ", " ", ' "', " = ", ": ", " (", "\n", " `", "='"])
+    return f"{before}{token}{draw.choice([' ', '.', chr(34), ')', ',', ''])} {word()}", [(len(before), "tagged", len(before) + len(token))] * (seed % 2 == 0)
+
+
+def best_margin(model: ChainModel, lines: list[tuple[str, list[tuple[int, str, int]]]]) -> float:
+    """The margin with the fewest wrong lines; of several, the middle one."""
+    wrong = {m / 4: sum(tagged_spans(text, model, m / 4) != spans for text, spans in lines) for m in range(-12, 13)}
+    best = [m for m, n in wrong.items() if n == min(wrong.values())]
+    return best[len(best) // 2]
+
+
 def train_chain_model(docs: DataFrame, max_chains: int = 4000) -> ChainModel:
     """Train on at most ``max_chains`` chains: those of the texts with the smallest id hashes, half
     of them at most with a secret. Each secret is also learnt in another spelling, so that the field
     finds credentials of other alphabets. Since a corpus may hold few harmless tokens with digits, each
-    text also gives a few that are made from its own words."""
+    text also gives a few that are made from its own words. 3,000 made-up lines are learnt besides, and
+    1,000 others set the margin."""
 
     def examples(ids, bodies):
         for i, text in zip(ids, bodies):
@@ -194,11 +267,18 @@ def train_chain_model(docs: DataFrame, max_chains: int = 4000) -> ChainModel:
     order = [F.xxhash64("doc_id"), "doc_id", "k"]
     rows = [r for s in (True, False) for r in found.where(F.col("secret") == s).orderBy(*order).limit(max_chains // 2).collect()]
     rows.sort(key=lambda r: crc32(f"{r.doc_id} {r.k}".encode()))
-    return fit_chain_model([(r.features, r.tags) for r in rows])
+    learnt = [(r.features, r.tags) for r in rows]
+    for text, spans in map(made_up_line, range(3000)):
+        learnt += [([f for _, _, f in chain], span_tags(spans, chain)) for chain in chains(text)]
+    random.Random(0).shuffle(learnt)
+    model = fit_chain_model(learnt)
+    model.margin = best_margin(model, [made_up_line(n) for n in range(3000, 4000)])
+    return model
 
 
-def tagged_spans(text: str, model: ChainModel, margin: float = 3.0) -> list[tuple[int, str, int]]:
-    """Spans that the field tags as secrets; ``margin`` is how much surer than O it must be."""
+def tagged_spans(text: str, model: ChainModel, margin: float | None = None) -> list[tuple[int, str, int]]:
+    """Spans that the field tags as secrets, with the model's own margin unless one is given."""
+    margin = model.margin if margin is None else margin
     found: list = []
     for chain in chains(text):
         for (start, end, _), tag in zip(chain, model.decode([f for _, _, f in chain], margin)):
