@@ -269,8 +269,14 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_component(docs: DataFrame, k: int = 5, num: int = 4, den: int = 5) -> DataFrame:
     """``docs`` without the near copies of a document with a smaller id; all columns stay.
 
-    Of repeated rows one stays. Rows with a null id are kept, since nothing can refer to them.
+    Rows that share an id but not the text are documents of their own; of rows with the same id and
+    text one stays. Rows with a null id are kept, since nothing can refer to them.
     """
-    found = jaccard_components(docs, k, num, den).where("component_id < doc_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(found, "doc_id", "left_anti").select(*docs.columns)
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    parts = jaccard_components(named.select(F.col("_key").alias("doc_id"), "text"), k, num, den)
+    ids = named.select("_key", "doc_id").distinct()
+    members = stored(parts.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(ids, "_key"), "component_members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("_first"))
+    copies = members.join(first, "component_id").where("_key != _first._key").select("_key")
+    kept = named.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -93,6 +93,12 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_one_per_component(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_are_told_apart_by_text(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "u v w x y z"), (2, "u v w x y z"), (2, "g h i j k l"), (3, "g h i j k l")]
+    kept = keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a b c d e f"), (2, "g h i j k l"), (2, "u v w x y z")]
+
+
 def test_shingles_of_short_texts():
     assert [len(shingle_set(t, 3)) for t in ("", " ", "a", "a b", "a b c", "a b c d", "a a a a a")] == [0, 0, 1, 1, 1, 2, 1]
 
