@@ -55,6 +55,24 @@ def dense_surrogate_key(
     )
 
 
+def keep_stored_keys(rows: DataFrame, stored: DataFrame, match: str, sk: str) -> DataFrame:
+    """``rows`` with the surrogate keys that ``stored`` has for them.
+
+    Rows are matched by ``match``, equal values one by one in the order of their keys. The others get
+    unused keys, from one above the greatest stored, in the order of the ``sk`` they come with.
+    """
+    def counted(df: DataFrame) -> DataFrame:
+        return df.withColumn("_nth", F.row_number().over(Window.partitionBy(match).orderBy(sk)))
+
+    kept = counted(stored.select(match, sk)).select(F.col(match).alias("_match"), F.col("_nth").alias("_at"), F.col(sk).alias("_kept"))
+    same = F.col(match).eqNullSafe(F.col("_match")) & (F.col("_nth") == F.col("_at"))
+    found = counted(rows).join(kept, same, "left").drop("_nth", "_match", "_at")
+    top = stored.agg(F.max(sk)).first()[0] or 0
+    new = dense_surrogate_key(found.where("_kept is null"), [F.col(sk)], "_rank").withColumn("_kept", F.col("_rank") + F.lit(top))
+    both = found.where("_kept is not null").unionByName(new.drop("_rank"))
+    return both.withColumn(sk, F.col("_kept").cast("bigint")).select(*rows.columns)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (a count; call it on stored inputs)."""
     return df.count() <= max_rows

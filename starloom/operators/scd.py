@@ -153,6 +153,28 @@ def history_from_states(
     )
 
 
+def changed_spans(before: DataFrame, after: DataFrame, key: str, version: str) -> DataFrame:
+    """The spans of time in which a key has another ``version`` in one history than in the other.
+
+    Both histories have ``key``, ``valid_from``, ``valid_to`` (NULL while open) and ``version``, without
+    overlaps. Gives ``key``, ``valid_from``, ``valid_to``, ``old_version`` and ``new_version``, each of
+    these NULL where no version is in force. Keys whose rows are the same in both are set aside first.
+    """
+    cols = [key, "valid_from", "valid_to", version]
+    old, new = before.select(*cols), after.select(*cols)
+    keys = old.exceptAll(new).unionByName(new.exceptAll(old)).select(key).distinct()
+    old, new = (h.join(keys, key, "left_semi") for h in (old, new))
+    ends = F.explode(F.array("valid_from", "valid_to"))
+    points = old.unionByName(new).select(key, ends.alias("_start")).where("_start is not null").distinct()
+    spans = points.withColumn("_end", F.lead("_start").over(Window.partitionBy(key).orderBy("_start")))
+    for rows, name in ((old, "old_version"), (new, "new_version")):
+        r = rows.select(F.col(key).alias("_key"), "valid_from", "valid_to", F.col(version).alias(name))
+        covers = (F.col("valid_from") <= F.col("_start")) & (F.col("valid_to").isNull() | (F.col("_start") < F.col("valid_to")))
+        spans = spans.join(r, (F.col(key) == F.col("_key")) & covers, "left").drop("_key", "valid_from", "valid_to")
+    changed = spans.where(~F.col("old_version").eqNullSafe(F.col("new_version")))
+    return changed.select(key, F.col("_start").alias("valid_from"), F.col("_end").alias("valid_to"), "old_version", "new_version")
+
+
 def number_versions(history: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Adds ``version_number``: each key's versions numbered from 1 in ``order``."""
     w = Window.partitionBy(key).orderBy(*order)

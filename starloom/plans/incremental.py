@@ -1,81 +1,16 @@
-"""Incremental work: refreshing only touched months of the mart, and a resumable schedule of
-snapshot runs."""
+"""A resumable schedule of snapshot runs."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.dates import month_start
-from starloom.functions.parse import parse_timestamp
-from starloom.operators.scd import checked_history, scd2_apply, ts_literal
-from starloom.plans import warehouse
-from starloom.plans.pipeline import RetailWarehouse
+from starloom.operators.scd import checked_history, scd2_apply
 from starloom.plans.snapshots import CHECKED, HISTORY_COLUMNS, run_times, states_at_runs
 from starloom.session import new_location
-from starloom.sources.feed import read_table
 from starloom.sources.store import RecordLog
 
-REFRESH_COLUMNS = [
-    "monthly_sales_sk",
-    "month_start_date",
-    "country",
-    "order_line_count",
-    "invoice_count",
-    "net_sales_amount",
-]
-
-
-def touched_months(raw: DataFrame, since: datetime) -> DataFrame:
-    """First days of the invoice months of lines landed at or after ``since``."""
-    landed = raw.where(F.col("loaded_at") >= ts_literal(since))
-    months = landed.select(month_start(parse_timestamp("invoice_date")).alias("month_start_date"))
-    return months.where(F.col("month_start_date").isNotNull()).distinct()
-
-
-def mart_rows_for_months(wh: RetailWarehouse, months: DataFrame) -> DataFrame:
-    """Mart rows of the given months over the whole feed.
-
-    Only staged lines of those months are keyed and aggregated; the month list is tiny and is
-    broadcast into a semi-join. No fact key is needed for the mart.
-    """
-    staged = wh.staged.withColumn("month_start_date", month_start("invoice_timestamp"))
-    chosen = staged.join(F.broadcast(months), "month_start_date", "left_semi").drop("month_start_date")
-    lines = warehouse.keyed_lines(chosen, wh.dim_product, wh.dim_date, wh.dim_customer)
-    return warehouse.mart_monthly_sales(lines, wh.dim_date, wh.dim_customer)
-
-
-def replace_months(mart: DataFrame, path: str) -> None:
-    """Overwrites only the month partitions present in ``mart`` under ``path``."""
-    (
-        mart.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_start_date")
-        .parquet(path)
-    )
-
-
-def refresh_mart(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
-    """Builds the mart as of the last load, then replaces only the months touched since.
-
-    Returns the recomputed rows of the touched months.
-    """
-    raw = read_table(spark, folder, "invoice_lines")
-    before = RetailWarehouse(spark, folder, raw=raw.where(F.col("loaded_at") < ts_literal(since)))
-    path = before.store.path("mart_monthly_sales_by_month")
-    before.mart.write.mode("overwrite").partitionBy("month_start_date").parquet(path)
-
-    now = RetailWarehouse(spark, folder, raw=raw)
-    months = touched_months(raw, since)
-    fresh = mart_rows_for_months(now, months)
-    replace_months(fresh, path)
-    stored = spark.read.parquet(path).withColumn("month_start_date", F.col("month_start_date").cast("date"))
-    return stored.join(F.broadcast(months), "month_start_date", "left_semi").select(*REFRESH_COLUMNS)
-
-
 _PROGRESS = T.StructType(
     [T.StructField("last_run_id", T.LongType()), T.StructField("history_path", T.StringType())]
 )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.operators import profiling, quality, sketches
-from starloom.operators.scd import checked_history
+from starloom.operators.scd import checked_history, ts_literal
 from starloom.plans import history_reports, reports, staging, warehouse
+from starloom.plans.delta import StoredWarehouse, landed_since
 from starloom.plans.pipeline import (
     DECLARED_CHECKS,
     RetailWarehouse,
@@ -35,6 +36,9 @@ from starloom.sources.store import BuildStore
 
 __all__ = ["build_warehouse", "run_models"]
 
+# Columns that a refresh of the mart reports.
+REFRESH_COLUMNS = ["monthly_sales_sk", "month_start_date", "country", "order_line_count", "invoice_count", "net_sales_amount"]
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "invoice_lines")
@@ -101,16 +105,51 @@ def publish_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_mart_months(spark: SparkSession, folder: str, since: datetime = datetime(2023, 6, 1)) -> DataFrame:
-    """Incremental refresh: recomputes only the months touched by lines landed since ``since``
-    and replaces just those partitions of the stored mart.
+def _loaded_before(spark: SparkSession, folder: str, since: datetime | None, root: str | None) -> StoredWarehouse:
+    """The warehouse as the last load under ``root`` left it. Without one, it is built from the lines
+    that had landed before ``since`` and the stored customer history."""
+    where = root or new_location(spark, "loads")
+    stored = StoredWarehouse.current(spark, where)
+    if stored is not None:
+        return stored
+    raw = _raw(spark, folder)
+    earlier = raw if since is None else raw.where(F.col("loaded_at") < ts_literal(since))
+    return StoredWarehouse.first_load(spark, where, earlier, read_table(spark, folder, "customer_history"))
 
-    The stored mart stands for the last load: it is built from the lines that had landed
-    before ``since``.
-    """
-    from starloom.plans.incremental import refresh_mart
 
-    return refresh_mart(spark, folder, since)
+def load_landed_lines(
+    spark: SparkSession, folder: str, since: datetime = datetime(2023, 6, 1), run_id: int = 10, root: str | None = None
+) -> DataFrame:
+    """The nightly load of the lines that landed since the last load, with a snapshot run: how many
+    rows of each table it added and changed. A later call with the same ``root`` goes on from there."""
+    stored = _loaded_before(spark, folder, since, root)
+    landed = landed_since(_raw(spark, folder), stored.landed_before if root and stored.landed_before else since)
+    as_of = run_time(read_table(spark, folder, "snapshot_runs"), run_id)
+    return stored.load(landed, read_table(spark, folder, "segment_overrides"), as_of)[1].counts
+
+
+def reassign_fact_customers(spark: SparkSession, folder: str, run_id: int = 7, root: str | None = None) -> DataFrame:
+    """Moves stored facts to the customer versions of a new snapshot run, and returns those moved."""
+    stored = _loaded_before(spark, folder, None, root)
+    as_of = run_time(read_table(spark, folder, "snapshot_runs"), run_id)
+    now, result = stored.load(_raw(spark, folder).limit(0), read_table(spark, folder, "segment_overrides"), as_of)
+    versions = now.store.read("dim_customer")
+    moved = result.moved
+    for which in ("old", "new"):
+        ids = versions.select(F.col("customer_sk").alias(f"{which}_version"), F.col("customer_version_id").alias(f"{which}_version_id"))
+        moved = moved.join(ids, f"{which}_version")
+    return moved.select(*staging.LINE_KEY, "old_version_id", "new_version_id")
+
+
+def refresh_mart_months(
+    spark: SparkSession, folder: str, since: datetime = datetime(2023, 6, 1), root: str | None = None
+) -> DataFrame:
+    """Adds the lines landed since the last load, under the customer history as it is, and returns the
+    mart of the months they belong to. All other months of the published mart stay as they were."""
+    stored = _loaded_before(spark, folder, since, root)
+    landed = landed_since(_raw(spark, folder), stored.landed_before if root and stored.landed_before else since)
+    now, result = stored.load(landed)
+    return now.mart.read(result.landed_months).select(*REFRESH_COLUMNS)
 
 
 def reconcile_mart_to_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +400,6 @@ def upsert_product_keys(spark: SparkSession, folder: str, run_id: int = 6) -> Da
     writing the merged dimension to a new location."""
     raw = _raw(spark, folder)
     cut = run_time(read_table(spark, folder, "snapshot_runs"), run_id)
-    from starloom.operators.scd import ts_literal
     from starloom.functions.parse import parse_timestamp
 
     earlier = raw.where(parse_timestamp("invoice_date") < ts_literal(cut))

@@ -73,7 +73,8 @@ class BuildStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
         self.written.append(table)
-        return self.spark.read.parquet(self.path(table))
+        # With the known schema a table without rows reads back too, also when partitioned.
+        return self.spark.read.schema(df.schema).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
