@@ -55,7 +55,7 @@ def money_from_text(text: Column) -> Column:
 
 def float_id_from_text(text: Column) -> Column:
     """Already cleaned float-like identifier text as a bigint, rounding half to even."""
-    return F.when(text.rlike(NUMERAL), F.bround(text.try_cast("decimal(38,6)"))).try_cast("bigint")
+    return F.when(text.rlike(NUMERAL), F.bround(text.try_cast("decimal(38,18)"))).try_cast("bigint")
 
 
 def timestamp_from_text(text: Column) -> Column:

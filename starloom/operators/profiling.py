@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.parse import is_missing_raw, parse_raw_number, parse_timestamp
@@ -29,13 +29,16 @@ RAW_COLUMNS = [
 
 def raw_typed(raw: DataFrame) -> DataFrame:
     """The raw text columns plus their numeric and time readings (``*_number``, ``invoice_time``)."""
-    return raw.select(
-        *RAW_COLUMNS,
+    return raw.select(*RAW_COLUMNS, *_readings())
+
+
+def _readings() -> list[Column]:
+    return [
         parse_raw_number("quantity").alias("quantity_number"),
         parse_raw_number("price").alias("price_number"),
         parse_raw_number("customer_id").alias("customer_number"),
         parse_timestamp("invoice_date").alias("invoice_time"),
-    )
+    ]
 
 
 def _present(c: str) -> Column:
@@ -47,6 +50,12 @@ def _on_c_invoice() -> Column:
     return F.when(~is_missing_raw("invoice"), F.upper(F.col("invoice")).startswith("C"))
 
 
+SUMMARY_MEASURES = [
+    "total_row_count", "null_customer_count", "null_description_count", "non_positive_quantity_count",
+    "non_positive_price_count", "distinct_country_count", "minimum_invoice_date", "maximum_invoice_date",
+]
+
+
 def summary_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_row_count"),
@@ -140,7 +149,7 @@ def profile_all(raw: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
 
     measures = {
-        "total_row_count": F.sum(n).cast("bigint"),
+        "total_row_count": F.coalesce(F.sum(n), F.lit(0)).cast("bigint"),
         "null_customer_count": rows_where(F.col("customer_number").isNull()),
         "null_description_count": rows_where(is_missing_raw("description")),
         "non_positive_quantity_count": rows_where(F.col("quantity_number") <= 0),
@@ -173,6 +182,33 @@ def profile_all(raw: DataFrame) -> DataFrame:
     )
 
 
+#: Size of the distinct-count sketches (2^14 registers): a standard error of 0.8 %.
+SKETCH_BITS = 14
+
+
+def daily_profiles(raw: DataFrame) -> DataFrame:
+    """One row per ``arrival_date`` with what :func:`profiles_to_date` needs of that day's lines:
+    counts, bounds and distinct-count sketches, a few kilobytes a day."""
+    counts = [m for m, name in zip(summary_measures(), SUMMARY_MEASURES) if not name.startswith("distinct")]
+    seen = {"country": _present("country"), "invoice": _present("invoice"), "product": _present("stock_code"),
+            "customer": F.col("customer_number").cast("string")}
+    typed = raw.select("*", *_readings()).withColumn("arrival_date", F.to_date("loaded_at"))
+    return typed.groupBy("arrival_date").agg(*counts, *[F.hll_sketch_agg(c, SKETCH_BITS).alias(f"{n}_sketch") for n, c in seen.items()])
+
+
+def profiles_to_date(days: DataFrame) -> DataFrame:
+    """The profile of all lines landed up to the end of each day, merged from :func:`daily_profiles`.
+    The window runs over one row per day."""
+    so_far = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, 0)
+    merged = {"minimum_invoice_date": F.min, "maximum_invoice_date": F.max}
+    counts = [merged.get(m, F.sum)(m).over(so_far).alias(m) for m in SUMMARY_MEASURES if not m.startswith("distinct")]
+    sketches = [
+        F.hll_sketch_estimate(F.hll_union_agg(f"{n}_sketch").over(so_far)).cast("double").alias(f"distinct_{n}_estimate")
+        for n in ("country", "invoice", "product", "customer")
+    ]
+    return days.select("arrival_date", *counts, *sketches)
+
+
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows in a stable order (ascending, code-point, NULLs last).
 
@@ -211,9 +247,9 @@ def infer_text_types(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     candidates = {
         "int": lambda c: F.col(c).try_cast("int"),
         "bigint": lambda c: F.col(c).try_cast("bigint"),
-        "double": lambda c: F.col(c).try_cast("double"),
-        "timestamp": lambda c: parse_timestamp(c),
-        "boolean": lambda c: F.col(c).try_cast("boolean"),
+        "double": parse_raw_number,
+        "timestamp": parse_timestamp,
+        "boolean": lambda c: F.when(F.lower(c).isin("true", "false"), True),
     }
     aggs = []
     for c in cols:

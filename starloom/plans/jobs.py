@@ -30,8 +30,9 @@ from starloom.plans.snapshots import (
     run_times,
     snapshot_from_lines,
 )
-from starloom.session import new_location
-from starloom.sources.feed import read_table
+from starloom.session import new_location, shared_root
+from starloom.sources.feed import EXPORT_HEADER, RAW_TEXT_COLUMNS, publish_view, read_csv_text, read_table
+from starloom.sources.parts import PartedTable
 from starloom.sources.store import BuildStore
 
 __all__ = ["build_warehouse", "run_models"]
@@ -44,6 +45,18 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "invoice_lines")
 
 
+def ingest_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Loads the CSV export in ``path`` into the feed table, every column as text, for staging to read.
+
+    The stored table is exposed to SQL as the view ``invoice_lines``.
+    """
+    export = read_csv_text(spark, path, EXPORT_HEADER)
+    store = BuildStore(spark, f"{shared_root(spark)}/feed")
+    feed = store.write("invoice_lines", export.toDF(*RAW_TEXT_COLUMNS))
+    store.publish()
+    return publish_view(feed, "invoice_lines")
+
+
 # Staging ------------------------------------------------------------------------------------
 
 
@@ -235,7 +248,7 @@ def check_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_customers(spark: SparkSession, folder: str, run_id: int = 7) -> DataFrame:
     """One snapshot run over the stored history, written to a new location."""
     wh = RetailWarehouse(spark, folder)
-    merged = snapshot_from_lines(wh.history, wh.staged, wh.overrides, run_time(wh.runs, run_id))
+    merged = snapshot_from_lines(wh.history, wh.lines, wh.overrides, run_time(wh.runs, run_id))
     return wh.store.write("customer_snapshot", checked_history(merged).select(*HISTORY_COLUMNS))
 
 
@@ -327,12 +340,17 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_order_lines(_raw(spark, folder))
 
 
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines with their repeats, for results that these cannot change."""
+    return staging.parse_lines(_raw(spark, folder))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_retention(_staged(spark, folder))
+    return reports.cohort_retention(_parsed(spark, folder))
 
 
 def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.new_customers_by_month(_staged(spark, folder))
+    return reports.new_customers_by_month(_parsed(spark, folder))
 
 
 def invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,7 +366,7 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_name_variants(_staged(spark, folder))
+    return reports.product_name_variants(_parsed(spark, folder))
 
 
 def price_points_per_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,6 +377,10 @@ def return_to_sale_match(spark: SparkSession, folder: str) -> DataFrame:
     return reports.return_to_sale_match(_staged(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.products_bought_together(_staged(spark, folder))
+
+
 def late_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_lines_by_month(_raw(spark, folder))
 
@@ -428,6 +450,23 @@ def profile_entities(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_entities(_raw(spark, folder))
 
 
+def profile_feed_by_arrival_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The raw profile as it stood at the end of each arrival day. What each day needs is stored, so a
+    later call with the same ``root`` reads only the lines of the last stored day and after."""
+    where = root or new_location(spark, "daily_profiles")
+    last = BuildStore.current(spark, where)
+    raw, stored, again = _raw(spark, folder), None, []
+    if last is not None:
+        stored = PartedTable.stored(last, "daily_profiles", "arrival_date")
+        newest = max(stored.homes, default=None)
+        if newest is not None:
+            raw, again = raw.where(F.col("loaded_at") >= F.lit(newest).cast("timestamp_ntz")), [newest]
+    store = BuildStore(spark, where)
+    days = PartedTable.write(store, "daily_profiles", "arrival_date", profiling.daily_profiles(raw), stored, again)
+    store.publish()
+    return profiling.profiles_to_date(days.read())
+
+
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_nulls(_raw(spark, folder))
 
@@ -456,7 +495,7 @@ def _line_country() -> Column:
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _staged(spark, folder).where(F.col("invoice_timestamp").isNotNull())
+    lines = _parsed(spark, folder).where(F.col("invoice_timestamp").isNotNull())
     keys = [month_start("invoice_timestamp").alias("month_start_date"), _line_country().alias("country")]
     return sketches.approx_distinct(lines, keys, "customer_id").withColumnRenamed("estimate", "customer_estimate")
 

@@ -104,11 +104,15 @@ class RetailWarehouse:
     def staged(self) -> DataFrame:
         return self.store.write("stg_order_lines", staging.stage_order_lines(self.raw))
 
+    @property
+    def lines(self) -> DataFrame:
+        """Typed lines for results that repeated lines cannot change: the staged ones if this build has
+        them stored, else parsed on the way, which spares sorting out the repeats."""
+        return self.staged if "staged" in self.__dict__ else staging.parse_lines(self.raw)
+
     @cached_property
     def products(self) -> DataFrame:
-        # Repeated lines never change a product's newest name, so the stored staged lines
-        # serve as well as the raw feed and save parsing it again.
-        return staging.stage_products_from_lines(self.staged)
+        return staging.stage_products_from_lines(self.lines)
 
     # star schema ---------------------------------------------------------------------------
     @cached_property
@@ -117,7 +121,7 @@ class RetailWarehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self.store.write("dim_date", warehouse.dim_date(self.staged))
+        return self.store.write("dim_date", warehouse.dim_date(self.lines))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -159,11 +163,14 @@ class RetailWarehouse:
 
     def published(self, table: str) -> DataFrame:
         """One table of the star schema, built with what it needs and made current."""
+        if table in ("fact_orders", "mart_monthly_sales"):
+            self.staged  # stored first, since the dimensions can read it too
         built = getattr(self, {"mart_monthly_sales": "mart"}.get(table, table))
         self.store.publish()
         return built
 
     def star(self) -> dict[str, DataFrame]:
+        self.staged  # stored first, since all that follows reads it
         return {
             "dim_product": self.dim_product,
             "dim_date": self.dim_date,

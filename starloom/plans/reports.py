@@ -91,8 +91,12 @@ def quarterly_sales_rollup(sales: DataFrame) -> DataFrame:
         .when(F.col("_g") == 3, F.lit("year"))
         .otherwise(F.lit("total"))
     )
-    return rolled.select(
-        level.alias("level"), "year", "quarter", "country", "order_line_count", "net_sales_amount"
+    rows = rolled.select(level.alias("level"), "year", "quarter", "country", "order_line_count", "net_sales_amount")
+    # Without any sale a rollup has no total either, so an empty one is added to the few rows there are.
+    values = {"level": F.lit("total"), "order_line_count": F.lit(0)}
+    none = sales.sparkSession.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in rows.schema])
+    return rows.unionByName(none).groupBy("level", "year", "quarter", "country").agg(
+        F.sum("order_line_count").alias("order_line_count"), F.sum("net_sales_amount").cast("decimal(28,2)").alias("net_sales_amount")
     )
 
 
@@ -391,3 +395,21 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("raw_row_count"), F.count(F.lit(1)).alias("raw_variant_count")
     )
     return per.where(F.col("raw_row_count") > 1)
+
+
+def products_bought_together(staged: DataFrame) -> DataFrame:
+    """How many invoices hold each two products, and how far that exceeds chance (``lift``).
+
+    Each invoice's different codes are joined with one another by invoice, so a large invoice is
+    spread over its rows rather than held whole, and pairs are counted before they are shuffled.
+    """
+    sold = staged.where("invoice_no is not null and stock_code is not null and not is_return_or_adjustment")
+    baskets = sold.select("invoice_no", "stock_code").distinct()
+    a, b = (baskets.select("invoice_no", F.col("stock_code").alias(f"stock_code_{x}")) for x in "ab")
+    pairs = a.join(b, "invoice_no").where("stock_code_a < stock_code_b").groupBy("stock_code_a", "stock_code_b").agg(F.count("*").alias("invoice_count"))
+    holding = baskets.groupBy("stock_code").agg(F.count("*").alias("_n"))
+    invoices = baskets.agg(F.count_distinct("invoice_no").cast("double").alias("_all"))
+    for x in "ab":
+        pairs = pairs.join(holding.select(F.col("stock_code").alias(f"stock_code_{x}"), F.col("_n").alias(f"_{x}")), f"stock_code_{x}")
+    lift = F.col("invoice_count") * F.col("_all") / (F.col("_a").cast("double") * F.col("_b"))
+    return pairs.crossJoin(F.broadcast(invoices)).select("stock_code_a", "stock_code_b", "invoice_count", lift.alias("lift"))

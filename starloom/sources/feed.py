@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The eight text columns of the invoice feed, in export order.
@@ -23,6 +24,9 @@ RAW_TEXT_COLUMNS = [
     "country",
 ]
 
+# The header of the CSV export, in the order of those columns.
+EXPORT_HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+
 INVOICE_LINES_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in RAW_TEXT_COLUMNS]
     + [T.StructField("loaded_at", T.TimestampNTZType(), True)]
@@ -88,37 +92,39 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return feed
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Reads a CSV export with a header, every column as nullable text.
+def _csv(spark: SparkSession) -> DataFrameReader:
+    """Reads CSV as exported: quoted values may hold line breaks and doubled quotes, a backslash is a
+    character like any other, and white space is kept so that cleaning decides what to trim.
 
-    ``escape='"'`` reads doubled quotes inside quoted fields (``"7"" FRAME"``) correctly, and
-    whitespace is kept so that cleaning decides what to trim.
+    A record that spans lines makes a file unsplittable, so an export is read by as many tasks as it
+    has files.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+        spark.read.option("header", True).option("multiLine", True).option("lineSep", "\n").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
 
 
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Reads a CSV export with the header ``columns``, every value as text, an empty one as NULL.
+
+    No value is lost or altered in silence: a missing export, another header or a record with other
+    fields than the header raises an error.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    rows = _csv(spark).schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"no CSV export in {path}")
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
+
+
 def read_csv_inferred(spark: SparkSession, path: str, ratio: float = 1.0) -> DataFrame:
     """Reads a CSV export inferring column types from a sampled fraction of its rows.
 
     A missing file is an error (Spark raises PATH_NOT_FOUND). Inference runs as a distributed
     job over the sample.
     """
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", True)
-        .option("samplingRatio", ratio)
-        .csv(path)
-    )
+    return _csv(spark).option("inferSchema", True).option("samplingRatio", ratio).csv(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

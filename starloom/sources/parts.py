@@ -39,6 +39,7 @@ class PartedTable:
         homes = {p: b for p, b in (before.homes if before else {}).items() if p not in set(replaced)}
         new = [r[0] for r in written.select(by).distinct().collect()]
         homes |= dict.fromkeys(new, store.build_id)
+        store.uses |= set(homes.values())
         store.write(f"{name}_parts", store.spark.createDataFrame(list(homes.items()), "part date, build_id string"))
         return cls(store, name, by, homes)
 

@@ -21,9 +21,13 @@ _BUILD_RECORD = T.StructType(
         T.StructField("build_id", T.StringType()),
         T.StructField("published_at", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
+        T.StructField("uses", T.ArrayType(T.StringType())),
     ]
 )
 
+#: Folders of the builds that this process has written to: the only ones that it may remove.
+_written_here: set[str] = set()
+
 
 class RecordLog:
     """Numbered records under ``path``, only ever added to, so that a stop while one is being
@@ -35,11 +39,19 @@ class RecordLog:
         self.fields = fields
         self.stored = T.StructType([T.StructField("record", T.LongType()), *fields.fields])
 
+    def records(self) -> DataFrame | None:
+        """All records, or None before the first one."""
+        try:
+            return self.spark.read.schema(self.stored).json(self.path)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
     def latest(self, where: Column | None = None) -> Row | None:
         """The newest record (that meets ``where``), or None."""
-        try:
-            records = self.spark.read.schema(self.stored).json(self.path)
-        except AnalysisException:
+        records = self.records()
+        if records is None:
             return None
         chosen = records if where is None else records.where(where)
         return chosen.orderBy(F.col("record").desc()).first()
@@ -58,6 +70,8 @@ class BuildStore:
         self.root = root.rstrip("/")
         self.build_id = build_id or uuid.uuid4().hex
         self.written: list[str] = []
+        #: Earlier builds that hold parts of this one's tables.
+        self.uses: set[str] = set()
 
     @property
     def folder(self) -> str:
@@ -68,6 +82,7 @@ class BuildStore:
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Writes one table of this build and returns it read back from storage."""
+        _written_here.add(self.folder)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -82,7 +97,9 @@ class BuildStore:
     def publish(self) -> None:
         """Makes this build the current one for the tables written so far."""
         now = datetime.now().isoformat(timespec="seconds")
-        _builds(self.spark, self.root).add((self.build_id, now, sorted(set(self.written))))
+        _builds(self.spark, self.root).add(
+            (self.build_id, now, sorted(set(self.written)), sorted(self.uses - {self.build_id}))
+        )
 
     @classmethod
     def current(cls, spark: SparkSession, root: str, table: str | None = None) -> BuildStore | None:
@@ -94,3 +111,34 @@ class BuildStore:
 
 def _builds(spark: SparkSession, root: str) -> RecordLog:
     return RecordLog(spark, f"{root.rstrip('/')}/published", _BUILD_RECORD)
+
+
+def remove_old_builds(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """Deletes expired and unpublished builds under ``root``; the last ``keep`` published ones stay, with
+    the earlier builds that hold parts of their tables.
+
+    Only builds that this process wrote are deleted, never a folder it merely found: a scheduler that
+    runs the nightly loads cleans up after itself. Run it between loads, since a build that is still
+    being written counts as unpublished. Returns every published build (``build_id``, ``published_at``)
+    with ``is_kept``, whether it can still be read; the record itself stays. A second call deletes
+    nothing.
+    """
+    if keep < 1:
+        raise ValueError("at least one build must be kept")
+    log = _builds(spark, root).records()
+    published = log.orderBy("record").collect() if log is not None else []  # one row per build
+    last = {r["build_id"]: r for r in published}
+    kept = list(dict.fromkeys(r["build_id"] for r in reversed(published)))[:keep]
+    needed = {b for k in kept for b in (k, *(last[k]["uses"] or []))}
+    builds = f"{root.rstrip('/')}/builds"
+    jvm = spark.sparkContext._jvm
+    for folder in sorted(f for f in _written_here if f.startswith(builds + "/")):
+        if folder.rsplit("/", 1)[1] not in needed:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            _written_here.discard(folder)
+    parent = jvm.org.apache.hadoop.fs.Path(builds)
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    left = {f.getPath().getName() for f in files.listStatus(parent)} if files.exists(parent) else set()
+    rows = [(b, r["published_at"], b in left) for b, r in last.items()]
+    return spark.createDataFrame(rows, "build_id string, published_at string, is_kept boolean")

@@ -11,7 +11,7 @@ from starloom.functions.parse import parse_float_id, parse_raw_number
     ("text", "identifier", "number"),
     [
         ("NaN", None, None), ("inf", None, None), ("-Infinity", None, None), ("12D", None, None), ("0x1p3", None, None),
-        ("12345.0", 12345, 12345.0), ("1e3", 1000, 1000.0), ("2.5", 2, 2.5), ("3.5", 4, 3.5), ("", None, None),
+        ("12345.0", 12345, 12345.0), ("1e3", 1000, 1000.0), ("2.5", 2, 2.5), ("3.5", 4, 3.5), ("", None, None), ("1.4999999999", 1, 1.4999999999),
         ("90071992547409931", 90071992547409931, 90071992547409931.0), (None, None, None),
     ],
 )

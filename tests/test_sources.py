@@ -3,8 +3,16 @@ types a column from its text, and stored tables read back whole."""
 
 from __future__ import annotations
 
-from starloom.sources.feed import publish_table, publish_view, read_csv_inferred, read_csv_text
-from starloom.sources.store import BuildStore
+import csv
+
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from starloom.plans.jobs import ingest_csv_feed
+from starloom.sources.feed import EXPORT_HEADER, publish_table, publish_view, read_csv_inferred, read_csv_text
+from starloom.sources.parts import PartedTable
+from starloom.sources.store import BuildStore, remove_old_builds
 
 # An invented export with a doubled quote inside a quoted field and padded values.
 CSV = '''Invoice,StockCode,Description,Quantity
@@ -55,3 +63,58 @@ def test_builds_replace_one_another(spark, tmp_path):
     assert BuildStore.current(spark, root).build_id == other.build_id
     assert BuildStore.current(spark, root, "numbers").read("numbers").count() == 4
     assert BuildStore.current(spark, root, "none") is None
+
+
+def test_export_keeps_every_value(spark, tmp_path):
+    # Made-up values that readers tend to break.
+    odd = ["two\nlines", "a\r\nb", 'say "hi", x', '"', "\\", 'a\\"b', "a\\", " pad ", "\ttab", "#1", "é\u3000", "12345.0", None, ""]
+    rows = [tuple(odd[(i + j) % len(odd)] for j in range(8)) for i in range(len(odd))] * 2
+    for part in (0, 1):
+        with open(tmp_path / f"part-{part}.csv", "w", newline="", encoding="utf-8") as f:
+            writer = csv.writer(f, lineterminator="\n")
+            writer.writerows([EXPORT_HEADER, *rows[part::2]])
+    loaded = [tuple(r) for r in ingest_csv_feed(spark, str(tmp_path)).collect()]
+    want = [tuple(v or None for v in r) for r in rows]
+    assert sorted(loaded, key=str) == sorted(want, key=str)
+    assert spark.table("invoice_lines").count() == len(rows)
+
+
+def test_broken_exports_are_errors(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ingest_csv_feed(spark, str(tmp_path / "none"))
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError, match="no CSV export"):
+        ingest_csv_feed(spark, str(tmp_path / "empty"))
+    (tmp_path / "other.csv").write_text("Invoice,Other\n1,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_text(spark, str(tmp_path / "other.csv"), ["Invoice", "StockCode"]).collect()
+
+
+def test_parts_and_removal_of_old_builds(spark, tmp_path):
+    root = str(tmp_path / "wh")
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "month string, n int").withColumn("month", F.to_date("month"))
+
+    first = BuildStore(spark, root)
+    table = PartedTable.write(first, "t", "month", rows(("2021-01-01", 1), ("2021-02-01", 2), (None, 3)))
+    first.publish()
+    months = sorted(m for m in table.homes if m)
+    for n in (20, 21, 22):
+        store = BuildStore(spark, root)
+        table = PartedTable.write(store, "t", "month", rows(("2021-02-01", n)), table, [months[1]])
+        store.publish()
+    aborted = BuildStore(spark, root)
+    aborted.write("t", spark.range(1))
+    assert sorted(r.n for r in table.read().collect()) == [1, 3, 22]
+    assert [r.n for r in table.read([months[1]]).collect()] == [22]
+    kept = [r.is_kept for r in remove_old_builds(spark, root, 1).orderBy("published_at").collect()]
+    # The first build stays as well: it holds the months that no later one wrote.
+    assert sorted(kept) == [False, False, True, True]
+    assert sorted(r.n for r in PartedTable.stored(BuildStore.current(spark, root), "t", "month").read().collect()) == [1, 3, 22]
+    with pytest.raises(AnalysisException):
+        aborted.read("t")
+    assert sorted(r.is_kept for r in remove_old_builds(spark, root, 1).collect()) == sorted(kept)
+    # A table without rows has no parts and reads back empty.
+    empty = PartedTable.write(BuildStore(spark, root), "t", "month", rows(("2021-01-01", 1)).limit(0))
+    assert empty.read().columns == ["month", "n"] and empty.read().isEmpty()
