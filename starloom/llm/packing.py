@@ -64,23 +64,28 @@ def _first_basis(lengths: np.ndarray, counts: np.ndarray, size: int) -> tuple[np
     return patterns, amount
 
 
-def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float = 0.005, rounds: int = 100) -> list[tuple[np.ndarray, int]]:
+def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float = 0.005) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often each is used, together exactly ``counts`` pieces of each of the
     ascending ``lengths``.
 
     The linear program is solved by the revised simplex method with generated columns until it is
-    within ``gap`` of its lower bound. Counts are rounded down; the few pieces left are packed by
+    within ``gap`` of the best lower bound seen, however many rounds that takes. Counts are rounded down; the few pieces left are packed by
     first fit, longest first.
     """
     if not len(lengths):
         return []
-    patterns, amount = _first_basis(lengths, counts, size)
-    inverse = np.linalg.inv(patterns)
-    for _ in range(rounds):
+    # Slightly unequal counts keep every pattern of a basis in use, so each round gains something.
+    wanted = counts + np.random.default_rng(0).uniform(1e-4, 1e-3, len(counts))
+    patterns, amount = _first_basis(lengths, wanted, size)
+    inverse, bound, least, stalled = np.linalg.inv(patterns), 0.0, np.inf, 0
+    while stalled < 50:  # only rounding errors can stop the gain
         prices = inverse.sum(axis=0)
         best, pattern = _best_pattern(lengths, prices, size)
-        if best <= 1 + gap:
+        bound = max(bound, prices @ wanted / best)  # prices divided by the best are feasible
+        if amount.sum() <= (1 + gap) * bound:
             break
+        stalled = 0 if amount.sum() < least else stalled + 1
+        least = min(least, amount.sum())
         column = inverse @ pattern
         usable = column > 1e-9
         ratio = np.where(usable, amount / np.where(usable, column, 1), np.inf)
@@ -91,7 +96,7 @@ def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float
         inverse -= np.outer(column, pivot)
         inverse[out] = pivot
         patterns[:, out] = pattern
-    used = np.floor(np.maximum(amount, 0) + 1e-9).astype(int)
+    used = np.floor(np.maximum(inverse @ counts, 0) + 1e-9).astype(int)
     left = counts - patterns @ used
     for j in range(len(lengths)):  # rounding errors must never use a piece twice
         while used[j] and (left < 0)[patterns[:, j] > 0].any():

@@ -95,6 +95,8 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_documents_that_share_an_id_are_told_apart_by_text(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "u v w x y z"), (2, "u v w x y z"), (2, "g h i j k l"), (3, "g h i j k l")]
+    clashing = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "7 as _key", "8 as key", "9 as row")
+    assert keep_one_per_component(clashing).where("_key = 7 and key = 8 and row = 9").count() == 3
     kept = keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept)) == [(1, "a b c d e f"), (2, "g h i j k l"), (2, "u v w x y z")]
 
@@ -139,10 +141,18 @@ def test_mix_keeps_every_document_and_the_weights(spark):
     repeated = repeat_to_weights(docs, 3.0)
     assert repeated.columns == docs.columns and repeated.count() == len(mixed)
     assert repeat_to_weights(docs.limit(0)).count() == 0
+    clashing = docs.selectExpr("*", "1 as _id", "2 as _source", "3 as _times", "4 as _", "5 as row")
+    assert repeat_to_weights(clashing, 3.0).where("_id = 1 and _source = 2 and _times = 3 and _ = 4 and row = 5").count() == len(mixed)
+    # Bytes tell the size of a text without spaces, too.
+    dense = spark.createDataFrame([(1, "語" * 400, "a"), (2, "word " * 240, "b")], "doc_id long, text string, source string")
+    assert {r.tokens for r in mix_sources(dense).collect()} == {300}
+    assert {r.tokens for r in mix_sources(dense, tokens=F.length("text")).collect()} == {400, 1200}
 
 
 def test_mix_meets_a_target_entropy(spark):
     totals = spark.createDataFrame([("a", 900, 1), ("b", 90, 1), ("c", 10, 1)], "_source string, _tokens long, _count int")
+    with pytest.raises(ValueError, match="natural mix"):
+        source_rates(totals, max_entropy=0.1)
     weights = [r.weight for r in source_rates(totals, max_entropy=0.9)[0].collect()]
     assert abs(sum(weights) - 1) < 1e-9
     assert 0.89 < -sum(w * np.log(w) for w in weights) <= 0.9 + 1e-6
