@@ -183,9 +183,9 @@ def span_tags(spans: list[tuple[int, str, int]], chain: list[tuple[int, int, lis
 
 
 def harmless_names(text: str) -> str:
-    """Words of the start of a text with numbers added, like names of models, files or years."""
-    words = re.findall(r"[a-z]{3,12}", text[:400])[:8]
-    return " ".join(f"{w} {w}{'-_'[n % 2] * (n % 3 > 0)}{crc32(w.encode()) % 10 ** (n % 4 + 2):05d}" for n, w in enumerate(words))
+    """One in 64 of a text's different words with numbers added, like names of models, files or years."""
+    words = [w for w in set(re.findall(r"[a-z]{3,12}", text)) if crc32(w.encode()) % 64 == 0]
+    return " ".join(f"{w} {w}{'-_'[n % 2] * (n % 3 > 0)}{crc32(w.encode()) % 10 ** (n % 4 + 2):05d}" for n, w in enumerate(sorted(words)))
 
 
 def made_up_line(seed: int) -> tuple[str, list[tuple[int, str, int]]]:
@@ -239,32 +239,42 @@ def best_margin(model: ChainModel, lines: list[tuple[str, list[tuple[int, str, i
     return best[len(best) // 2]
 
 
-def train_chain_model(docs: DataFrame, max_chains: int = 4000) -> ChainModel:
-    """Train on at most ``max_chains`` chains: those of the texts with the smallest id hashes, half
-    of them at most with a secret. Each secret is also learnt in another spelling, so that the field
+#: What a text needs for any fixed pattern to match.
+_HINT = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"
+
+
+def train_chain_model(docs: DataFrame, max_chains: int = 4000, max_texts: int = 4000) -> ChainModel:
+    """Train on at most ``max_chains`` chains, half of them at most with a secret, drawn by hash from
+    about ``max_texts`` whole texts, half of them among those that a fixed pattern may match. Each secret is also learnt in another spelling, so that the field
     finds credentials of other alphabets. Since a corpus may hold few harmless tokens with digits, each
     text also gives a few that are made from its own words. 3,000 made-up lines are learnt besides, and
     1,000 others set the margin."""
 
     def examples(ids, bodies):
         for i, text in zip(ids, bodies):
-            for n, (start, _, end) in enumerate(pattern_spans(text)[:4]):
+            for n, (start, _, end) in enumerate(pattern_spans(text)):
                 near = text[max(0, start - 30) : start] + text[start:end].translate(_RESPELL) + text[end : end + 10]
                 for k, chain in enumerate(chains(near)):
-                    yield i, 1000 + 10 * n + k, True, "B" + "I" * (len(chain) - 1), [f for _, _, f in chain]
-            if i is not None and i % 8 == 0:
-                for k, chain in enumerate(chains(harmless_names(text))):
-                    yield i, -1 - k, False, "O" * len(chain), [f for _, _, f in chain]
+                    yield i, f"respelt {n} {k}", True, "B" + "I" * (len(chain) - 1), [f for _, _, f in chain]
+            for k, chain in enumerate(chains(harmless_names(text))):
+                yield i, f"harmless {k}", False, "O" * len(chain), [f for _, _, f in chain]
             for k, chain in enumerate(chains(text)):
-                if k < 20 and len(chain) < 50:
-                    tags = weak_tags(text, chain)
-                    yield i, k, "B" in tags, tags, [f for _, _, f in chain]
+                tags = weak_tags(text, chain)
+                for at in range(0, len(chain), 50):  # a long chain is learnt in pieces
+                    piece = tags[at : at + 50]
+                    yield i, f"found {k} {at}", "B" in piece, piece, [f for _, _, f in chain[at : at + 50]]
+
+    rows = texts(docs).withColumn("hint", F.col("text").rlike(_HINT))
+    counts = rows.agg(F.count_if("hint"), F.count("*")).first()
+    place = F.xxhash64("doc_id", F.lit(7)) / F.lit(2.0**64) + 0.5
+    few, some = (place < max_texts / 2 / max(n, 1) for n in counts)
+    sample = rows.where(some | (few & F.col("hint"))).select("doc_id", "text")
 
     found = stored(
-        map_rows(texts(docs), "doc_id long, k int, secret boolean, tags string, features array<array<string>>", examples),
+        map_rows(sample, "doc_id long, k string, secret boolean, tags string, features array<array<string>>", examples),
         "secret_chains",
     )
-    order = [F.xxhash64("doc_id"), "doc_id", "k"]
+    order = [F.xxhash64("doc_id", "k"), "doc_id", "k"]
     rows = [r for s in (True, False) for r in found.where(F.col("secret") == s).orderBy(*order).limit(max_chains // 2).collect()]
     rows.sort(key=lambda r: crc32(f"{r.doc_id} {r.k}".encode()))
     learnt = [(r.features, r.tags) for r in rows]
