@@ -41,6 +41,7 @@ class PartVisitor:
     def __init__(self, at: int):
         self.pieces: list[str] = []
         self.at = at
+        self.open_end = ""  # a "<" and the backslashes after it, at the end of the text so far
         self.spans: list[dict] = []
         self.attachments: list[dict] = []
 
@@ -49,14 +50,15 @@ class PartVisitor:
         getattr(self, f"visit_{part['kind']}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        # Escaped with the end of the text before it, or two parts could make up a control string.
-        open_end = re.search(r"(<\\*)?$", self.pieces[-1] if self.pieces else "")[0]
-        text = escape(open_end + (part["text"] or ""))[len(open_end) :]
+        # Escaped with the end of the text before it, or several parts could make up a control string.
+        whole = escape(self.open_end + (part["text"] or ""))
+        text = whole[len(self.open_end) :]
         if self.spans and self.spans[-1]["end"] == self.at:
             self.spans[-1]["end"] += len(text)
         else:
             self.spans.append({"start": self.at, "end": self.at + len(text)})
         self._add(text)
+        self.open_end = re.search(r"(<\\*)?\Z", whole)[0]
 
     def visit_image(self, part: dict) -> None:
         """One token for each patch of 14 x 14 pixels, joined two by two."""
@@ -73,6 +75,7 @@ class PartVisitor:
     def _attach(self, part: dict, tokens: int) -> None:
         self.attachments.append({"kind": part["kind"], "ref": part["ref"], "at": self.at, "tokens": tokens})
         self._add(f"<|{part['kind']}|>")
+        self.open_end = ""
 
     def _add(self, text: str) -> None:
         self.pieces.append(text)

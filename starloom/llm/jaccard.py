@@ -272,11 +272,16 @@ def keep_one_per_component(docs: DataFrame, k: int = 5, num: int = 4, den: int =
     Rows that share an id but not the text are documents of their own; of rows with the same id and
     text one stays. Rows with a null id are kept, since nothing can refer to them.
     """
-    named = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
-    parts = jaccard_components(named.select(F.col("_key").alias("doc_id"), "text"), k, num, den)
-    ids = named.select("_key", "doc_id").distinct()
-    members = stored(parts.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(ids, "_key"), "component_members")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("_first"))
-    copies = members.join(first, "component_id").where("_key != _first._key").select("_key")
-    kept = named.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    # Rows are held as one column, so theirs may have any name.
+    row = F.struct(*docs.columns).alias("row")
+    named = docs.where("doc_id is not null").select(
+        F.xxhash64("doc_id", "text").alias("key"), F.struct("doc_id", F.xxhash64("text", F.lit(1))).alias("check"), row
+    )
+    parts = jaccard_components(named.select(F.col("key").alias("doc_id"), "row.text"), k, num, den)
+    ids = named.groupBy("key").agg(F.min("check").alias("check"), F.max("check").alias("last"))
+    members = stored(parts.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key"), "component_members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("check", "key")).alias("first"))
+    # Different documents with the same 64-bit key, a few in ten billion, all stay.
+    copies = members.join(first, "component_id").where("key != first.key and check = last").select("key")
+    kept = named.join(copies, "key", "left_anti").dropDuplicates(["key", "check"]).select("row.*")
     return kept.unionByName(docs.where("doc_id is null"))

@@ -23,8 +23,11 @@ def _search_exponent(shares: DataFrame, measure: Callable[[float], Column], met:
     given that it is met at all larger ones. Each job tests 15 exponents and keeps the interval
     with the change, so the interval shrinks 16-fold."""
     low, high = 0.0, 1.0
-    if met(shares.agg(measure(0.0)).first()[0] or 0.0):
+    even, natural = (v or 0.0 for v in shares.agg(measure(0.0), measure(1.0)).first())
+    if met(even):
         return 0.0
+    if not met(natural):
+        raise ValueError(f"the natural mix does not meet the target: it has {natural:.4f}")
     for _ in range(4):
         tried = [low + (high - low) * i / 16 for i in range(1, 16)]
         values = shares.agg(*(measure(t).alias(f"_{i}") for i, t in enumerate(tried))).first()
@@ -54,7 +57,7 @@ def source_rates(
     Returns one row per source with ``_total`` tokens, ``_rows``, ``weight`` and ``_rate``, how
     often it is seen; the exponent; and the tokens of the mix. The mix is as even as the limit
     allows: no source more than ``max_repeats`` times as often as another or, if given, an entropy
-    of the weights of at most ``max_entropy`` nats. Without a ``budget`` of tokens the mix is just
+    of the weights of at most ``max_entropy`` nats (an error if the natural mix has more). Without a ``budget`` of tokens the mix is just
     large enough to hold every document once.
     """
     totals = stored(docs.groupBy("_source").agg(F.sum("_tokens").alias("_total"), F.sum("_count").alias("_rows")), "source_totals")
@@ -75,21 +78,23 @@ def source_rates(
 
 def mix_sources(
     docs: DataFrame, max_repeats: float = 2.0, max_entropy: float | None = None, budget: float | None = None,
-    block_tokens: int = 1_000_000, seed: int = 0, rows_per_bucket: int = 20_000,
+    block_tokens: int = 1_000_000, seed: int = 0, rows_per_bucket: int = 20_000, tokens: Column | None = None,
 ) -> DataFrame:
     """The order in which documents of all sources are seen.
 
-    One row per appearance: ``doc_id``, ``source``, ``tokens`` (words), ``copy`` (0 for the first),
+    One row per appearance: ``doc_id``, ``source``, ``tokens``, ``copy`` (0 for the first),
     ``weight`` of the source, ``block`` and ``place``, a random number that orders the block. A
     source seen 1.4 times has one whole permutation and the first 40 % of the tokens of another.
-    Every block holds the sources in the target weights. A null source counts as the empty name and
-    a null text as one word; rows that share id and source appear together as one document. See
+    Every block holds the sources in the target weights. Tokens are
+    counted by the column ``tokens`` or, without one, as a quarter of a text's bytes, which holds for
+    scripts without spaces too. A null source counts as the empty name and a null text as one token; rows that share id and source appear together as one document. See
     ``source_rates`` for the limits.
     """
-    words = F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
+    size = F.ceil(F.octet_length("text") / 4) if tokens is None else tokens
+    size = F.greatest(F.coalesce(size, F.lit(0)), F.lit(1)).cast("long")
     rows = stored(
-        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("_source"), words.alias("_words"))
-        .groupBy("doc_id", "_source").agg(F.sum("_words").alias("_tokens")).withColumn("_count", F.lit(1)),
+        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("_source"), size.alias("_size"))
+        .groupBy("doc_id", "_source").agg(F.sum("_size").alias("_tokens")).withColumn("_count", F.lit(1)),
         "source_rows",
     )
     rates, _, wanted = source_rates(rows, max_repeats, max_entropy, budget)
@@ -125,5 +130,6 @@ def repeat_to_weights(docs: DataFrame, max_repeats: float = 2.0) -> DataFrame:
     plan = mix_sources(docs, max_repeats).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(
         F.count("*").cast("int").alias("_times")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.coalesce("source", F.lit("")) == F.col("_source"))
-    return docs.join(plan, same).withColumn("_", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # whose columns may have any name
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.coalesce("row.source", F.lit("")) == F.col("_source"))
+    return rows.join(plan, same).select(F.explode(F.array_repeat("row", F.col("_times"))).alias("row")).select("row.*")
