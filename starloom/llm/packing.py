@@ -78,15 +78,23 @@ def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float
     wanted = counts + np.random.default_rng(0).uniform(1e-4, 1e-3, len(counts))
     patterns, amount = _first_basis(lengths, wanted, size)
     inverse, bound, least, stalled = np.linalg.inv(patterns), 0.0, np.inf, 0
+    center = inverse.sum(axis=0)  # the prices that gave the best bound
     while stalled < 50:  # only rounding errors can stop the gain
         prices = inverse.sum(axis=0)
-        best, pattern = _best_pattern(lengths, prices, size)
-        bound = max(bound, prices @ wanted / best)  # prices divided by the best are feasible
-        if amount.sum() <= (1 + gap) * bound:
+        # Prices swing widely from round to round, so columns are first sought near the best ones.
+        for trial in (0.8 * center + 0.2 * prices, prices):
+            best, pattern = _best_pattern(lengths, trial, size)
+            if trial @ wanted / best > bound:  # prices divided by the best are feasible
+                bound, center = trial @ wanted / best, trial / best
+            if prices @ pattern > 1 + 1e-9:
+                break
+        # Rounding the use of each pattern loses more than a hundredth of a sequence per length.
+        if amount.sum() <= bound + max(gap * bound, len(lengths) / 100):
             break
         stalled = 0 if amount.sum() < least else stalled + 1
         least = min(least, amount.sum())
-        column = inverse @ pattern
+        used = np.flatnonzero(pattern)  # few, so this beats a product of whole matrices on many threads
+        column = (inverse[:, used] * pattern[used]).sum(axis=1)
         usable = column > 1e-9
         ratio = np.where(usable, amount / np.where(usable, column, 1), np.inf)
         out = int(ratio.argmin())
