@@ -48,20 +48,39 @@ def _longest_first(lengths: np.ndarray, left: np.ndarray, size: int) -> np.ndarr
     return pattern
 
 
-def _first_basis(lengths: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _enter(inverse: np.ndarray, pattern: np.ndarray, out: int) -> np.ndarray:
+    """Bring the inverse of a basis up to date when ``pattern`` takes the place of column ``out``.
+
+    Written without matrix products and solvers: their threads can lock up in a process that has forked.
+    """
+    column = _in_basis(inverse, pattern)
+    pivot = inverse[out] / column[out]
+    inverse -= np.outer(column, pivot)
+    inverse[out] = pivot
+    return inverse
+
+
+def _in_basis(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    used = np.flatnonzero(pattern)
+    return (inverse[:, used] * pattern[used]).sum(axis=1)
+
+
+def _first_basis(lengths: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A feasible basis: each pattern is used until a length runs out, which then leaves all later
     patterns, so the matrix is triangular. Column i belongs to the length that ran out with it."""
     patterns, amount, left = np.diag(size // lengths), np.zeros(len(lengths)), counts.astype(float)
+    inverse = np.diag(1 / (size // lengths))
     while (left > 0).any():
         pattern = _longest_first(lengths, np.where(left > 0, np.inf, 0), size)
         used = pattern > 0
         ratio = np.where(used, left / np.where(used, pattern, 1), np.inf)
         out = int(ratio.argmin())
+        inverse = _enter(inverse, pattern, out)
         patterns[:, out], amount[out] = pattern, ratio[out]
         left = left - ratio[out] * pattern
         left[out] = 0
         left[left < 1e-9] = 0
-    return patterns, amount
+    return patterns, amount, inverse
 
 
 def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float = 0.005) -> list[tuple[np.ndarray, int]]:
@@ -76,8 +95,8 @@ def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float
         return []
     # Slightly unequal counts keep every pattern of a basis in use, so each round gains something.
     wanted = counts + np.random.default_rng(0).uniform(1e-4, 1e-3, len(counts))
-    patterns, amount = _first_basis(lengths, wanted, size)
-    inverse, bound, least, stalled = np.linalg.inv(patterns), 0.0, np.inf, 0
+    patterns, amount, inverse = _first_basis(lengths, wanted, size)
+    bound, least, stalled = 0.0, np.inf, 0
     center = inverse.sum(axis=0)  # the prices that gave the best bound
     while stalled < 50:  # only rounding errors can stop the gain
         prices = inverse.sum(axis=0)
@@ -93,18 +112,15 @@ def cutting_stock(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float
             break
         stalled = 0 if amount.sum() < least else stalled + 1
         least = min(least, amount.sum())
-        used = np.flatnonzero(pattern)  # few, so this beats a product of whole matrices on many threads
-        column = (inverse[:, used] * pattern[used]).sum(axis=1)
+        column = _in_basis(inverse, pattern)
         usable = column > 1e-9
         ratio = np.where(usable, amount / np.where(usable, column, 1), np.inf)
         out = int(ratio.argmin())
         amount = amount - ratio[out] * column
         amount[out] = ratio[out]
-        pivot = inverse[out] / column[out]
-        inverse -= np.outer(column, pivot)
-        inverse[out] = pivot
+        inverse = _enter(inverse, pattern, out)
         patterns[:, out] = pattern
-    used = np.floor(np.maximum(inverse @ counts, 0) + 1e-9).astype(int)
+    used = np.floor(np.maximum((inverse * counts).sum(axis=1), 0) + 1e-9).astype(int)
     left = counts - patterns @ used
     for j in range(len(lengths)):  # rounding errors must never use a piece twice
         while used[j] and (left < 0)[patterns[:, j] > 0].any():
