@@ -3,8 +3,8 @@
 ``dense_surrogate_key`` numbers rows 1..N in a global order without ever sending all rows to
 one task. Rows are range-partitioned on the full sort key (so a hot leading value is split by
 the later columns), sorted within each partition, and tagged with their partition and position
-by ``monotonically_increasing_id``. The result is checkpointed to the cluster's checkpoint
-folder so that sampled range boundaries cannot change between the count and the numbering.
+by ``monotonically_increasing_id``. The result is stored under the shared folder, so that sampled
+range boundaries cannot change between the count, which reads one column, and the numbering.
 A tiny table of per-partition counts, at most one row per partition, is turned into running
 offsets and broadcast back.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import ensure_checkpoint_dir
+from starloom.session import new_location
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -33,15 +33,16 @@ def dense_surrogate_key(
     rows that tie completely get consecutive keys in an unspecified order.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    ranged = (
+    ordered = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_slot", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    path = new_location(spark, "numbered_rows")
+    ordered.write.parquet(path)
+    ranged = spark.read.schema(ordered.schema).parquet(path)
     part = F.shiftright(F.col("_slot"), _POSITION_BITS)
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

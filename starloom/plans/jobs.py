@@ -328,6 +328,12 @@ def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products and customers per month, quarter and year, from stored bitmaps of the months."""
+    wh = RetailWarehouse(spark, folder)
+    return reports.reach_by_period(wh.store.write("monthly_reach", reports.monthly_reach(wh.dated_sales)))
+
+
 def sales_restated_by_current_country(spark: SparkSession, folder: str) -> DataFrame:
     wh = RetailWarehouse(spark, folder)
     return reports.sales_restated_by_current_country(wh.sales, wh.dim_customer)

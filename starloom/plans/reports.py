@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start, week_start
+from starloom.operators.bitmaps import key_bitmaps, merged_counts
 from starloom.plans.warehouse import (
     UNKNOWN_SK,
     gross_amount,
@@ -324,12 +325,9 @@ def return_to_sale_match(staged: DataFrame) -> DataFrame:
     keyed = F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_timestamp").isNotNull()
     cols = ["customer_id", "stock_code", "invoice_timestamp", "invoice_no", "quantity", "unit_price"]
     day = F.col("invoice_timestamp").cast("date").alias("_day")
-    returns = staged.where(keyed & F.col("is_cancellation_invoice") & (F.col("quantity") < 0)).select(
-        *cols, day, F.lit(0).alias("_kind")
-    )
-    sales = staged.where(keyed & ~F.col("is_return_or_adjustment") & (F.col("quantity") > 0)).select(
-        *cols, day, F.lit(1).alias("_kind")
-    )
+    is_return = F.col("is_cancellation_invoice") & (F.col("quantity") < 0)
+    is_sale = ~F.col("is_return_or_adjustment") & (F.col("quantity") > 0)
+    both = staged.where(keyed & (is_return | is_sale)).select(*cols, day, F.when(is_return, 0).otherwise(1).alias("_kind"))
     sale = F.struct("invoice_timestamp", "invoice_no", "unit_price", "quantity")
 
     same_day_window = (
@@ -337,7 +335,6 @@ def return_to_sale_match(staged: DataFrame) -> DataFrame:
         .orderBy("invoice_timestamp", "_kind", "invoice_no", "unit_price", "quantity")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    both = returns.unionByName(sales)
     same_day = both.withColumn("_same", F.max(F.when(F.col("_kind") == 1, sale)).over(same_day_window)).where(
         F.col("_kind") == 0
     )
@@ -362,6 +359,27 @@ def return_to_sale_match(staged: DataFrame) -> DataFrame:
     )
 
 
+def monthly_reach(sales: DataFrame) -> DataFrame:
+    """Bitmaps of the products and known customer versions of each month and country."""
+    by = ["month_start_date", "country"]
+    kinds = {"product": "product_sk", "customer": "customer_sk"}
+    keys = sales.select(*by, F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).cast("bigint").alias("key")) for k, c in kinds.items()])))
+    return key_bitmaps(keys, [*by, "kind"], "key")
+
+
+def reach_by_period(months: DataFrame) -> DataFrame:
+    """Exact distinct products and known customer versions per country for every month, quarter and year,
+    merged from :func:`monthly_reach` without reading the sales again."""
+    starts = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("month_start_date", p).alias("period_start_date")) for p in ("month", "quarter", "year")])
+    by = ["period", "period_start_date", "country"]
+    counts = merged_counts(months.select("country", "kind", "block", "bits", F.inline(starts)), [*by, "kind"], "n")
+
+    def of(kind: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+
+    return counts.groupBy(*by).agg(of("product").alias("distinct_product_count"), of("customer").alias("known_customer_count"))
+
+
 # Reports over the raw feed ----------------------------------------------------------------------
 
 

@@ -62,6 +62,17 @@ class RecordLog:
         self.spark.createDataFrame([row], self.stored).coalesce(1).write.mode("append").json(self.path)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before any row was written there. Any other failure to
+    read it is an error, so that a damaged table never counts as an empty one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class BuildStore:
     """Tables of one build under ``<root>/builds/<build_id>/<table>``."""
 

@@ -9,25 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_start
 from starloom.plans.staging import LINE_KEY, STAGED_COLUMNS, UNKNOWN_COUNTRY, line_measures, parse_lines
 from starloom.sources.feed import INVOICE_LINES_SCHEMA
+from starloom.sources.store import read_if_written
 from starloom.streaming.feed import read_feed_stream, use_rocksdb_state
 
 DAY_KEY = ["sale_date", "country"]
 
 
-def _read_if_present(spark: SparkSession, table: str) -> DataFrame | None:
-    """The Parquet table at ``table``, or None before anything was written there."""
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
-
-
 def staged_stream(lines: DataFrame) -> DataFrame:
     """Staged lines from a stream of raw lines: each distinct cleaned line once, however late
     its copies arrive. The seen lines are kept as streaming state (no watermark, since no line
@@ -93,7 +86,7 @@ def upsert_days(table: str) -> Callable[[DataFrame, int], None]:
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.select("sale_date", "country", "line_count", "sold_quantity", "net_amount")
-        stored = _read_if_present(spark, table)
+        stored = read_if_written(spark, table)
         merged = changed
         if stored is not None:
             stored = stored.withColumn("sale_date", F.col("sale_date").cast("date")).select(*changed.columns)
@@ -157,27 +150,31 @@ def delay_hours() -> Column:
 def append_new_alerts(table: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch handler appending alerts for lines first seen more than a day late.
 
-    Each batch writes its own ``batch_id`` partition (rewritten if the batch is re-run) and
-    skips lines already alerted by earlier batches, so a later copy never alerts twice.
+    Alerts are filed by the month of their invoice and by batch (rewritten if the batch is re-run).
+    Lines already alerted by earlier batches are skipped, so a later copy never alerts twice; only
+    the stored months that the batch touches are read for this.
     """
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
-        spark = arrivals.sparkSession
         late = arrivals.where(
             F.timestamp_diff("MICROSECOND", F.col("invoice_timestamp"), F.col("first_loaded_at"))
             > F.lit(24 * 3600 * 1_000_000)
-        ).select(*LINE_KEY, "first_loaded_at", delay_hours().alias("delay_hours"))
-        stored = _read_if_present(spark, table)
+        ).select(*LINE_KEY, "first_loaded_at", delay_hours().alias("delay_hours"), month_start("invoice_timestamp").alias("invoice_month"))
+        late.persist()
+        months = [r[0] for r in late.select("invoice_month").distinct().collect()]  # one value per month
+        stored = read_if_written(arrivals.sparkSession, table)
+        new = late
         if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id)
-            late = late.join(earlier, _null_safe_match(late, earlier, LINE_KEY), "left_anti")
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("invoice_month").isin(months))
+            new = late.join(earlier, _null_safe_match(late, earlier, LINE_KEY), "left_anti")
         (
-            late.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("invoice_month", "batch_id")
             .parquet(table)
         )
+        late.unpersist()
 
     return handle
 
@@ -200,7 +197,7 @@ def stream_late_line_alerts(
         .option("checkpointLocation", checkpoint)
     )
     _run(writer, "late_line_alerts")
-    stored = _read_if_present(spark, table)
+    stored = read_if_written(spark, table)
     if stored is None:
         return first_arrivals(spark.createDataFrame([], INVOICE_LINES_SCHEMA)).select(
             *LINE_KEY, "first_loaded_at", delay_hours().alias("delay_hours")

@@ -15,7 +15,6 @@ lines and overrides that turn up later count from the next midnight not yet appl
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,15 +62,6 @@ def ceiling_day(ts: Column) -> Column:
     return F.when(midnight(d) == ts, d).otherwise(d + 1)
 
 
-def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if path is None:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class MidnightSnapshots:
     """Stored state of the streaming snapshot job under ``root``."""
 
@@ -97,6 +87,7 @@ class MidnightSnapshots:
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Files a micro-batch's customer lines under their visibility day and advances the
         history over every midnight the feed has moved past."""
+        batch = batch.persist()  # read for its lines and for its span of arrival times
         lines = parse_lines(batch, keep=("loaded_at",)).where(
             F.col("customer_id").isNotNull() & F.col("invoice_timestamp").isNotNull()
         )
@@ -120,6 +111,7 @@ class MidnightSnapshots:
         span = batch.agg(
             day_number(F.min("loaded_at")).alias("lo"), day_number(F.max("loaded_at")).alias("hi")
         ).first()
+        batch.unpersist()
         if span["lo"] is None:
             return
         state = state or {"last_day": span["lo"], "seen_day": span["hi"]}
@@ -143,8 +135,7 @@ class MidnightSnapshots:
         in new folders; returns the changed part of the state."""
         last = state["last_day"]
         spark = self.spark
-        best = _read(spark, state.get("best_path"))
-        history = _read(spark, state.get("history_path"))
+        best, history = (spark.read.parquet(state[p]) if state.get(p) else None for p in ("best_path", "history_path"))
 
         landed = spark.read.schema(_LANDED).parquet(self.landed_path)
         new_lines = landed.where((F.col("vis_day") > last) & (F.col("vis_day") <= upto)).select(

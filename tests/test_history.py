@@ -82,7 +82,14 @@ def test_resume_after_stop_equals_uninterrupted(spark, small, tmp_path):
     parted = SnapshotSchedule(spark, str(tmp_path / "parted"))
     parted.run(start, raw, ovr, runs, 7, stop_after=8)
     assert parted.progress()[0] == 8
+    before = parted.history()
     resumed = parted.run(start, raw, ovr, runs, 7)
+    # A run leaves the versions closed in earlier months where they are.
+    later, last = parted.history(), run_times(runs)[-1][1].date().replace(day=1)
+    eighth = dict(run_times(runs))[8].date().replace(day=1)
+    old = {m for m in before.homes if m and m < eighth}
+    assert old and all(later.homes[m] == before.homes[m] for m in old)
+    assert later.homes[None] == later.store.build_id and later.homes.get(last, later.store.build_id) == later.store.build_id
     assert rows_of_spark(resumed) == rows_of_spark(whole)
     again = checked_history(snapshot_customers(resumed, raw, ovr, run_times(runs)[-1][1]))
     assert rows_of_spark(again.select(*HISTORY_COLUMNS)) == rows_of_spark(whole)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starloom.plans import duckdb_sql as sql
 from starloom.plans.staging import STAGED_COLUMNS, parse_lines, stage_order_lines
 from starloom.sources.feed import INVOICE_LINES_SCHEMA, read_table
+from starloom.sources.store import read_if_written
 from starloom.streaming.jobs import (
     daily_totals,
     stream_daily_country_sales,
@@ -179,3 +180,12 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
     lines.repartition(3).write.parquet(str(tmp_path / "in" / "invoice_lines.parquet"))
     got = stream_stage_order_lines(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c"))
     assert got.count() == stage_order_lines(lines).count()
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    damaged = tmp_path / "damaged"
+    damaged.mkdir()
+    (damaged / "part-0.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        read_if_written(spark, str(damaged))
