@@ -57,6 +57,36 @@ _BSD_END = (
     " any way out of the use of this software even if advised of the possibility of such damage"
 )
 
+#: Labels, names and versions of the GNU licenses.
+_GNU = [("gpl", "general", (2, 3)), ("lgpl", "lesser general", (2, 3)), ("agpl", "affero general", (3,))]
+
+#: Words of the SPDX license identifiers, with the labels of the licenses.
+SPDX = {
+    "0bsd": "0bsd",
+    "agpl 3 0": "agpl-3",
+    "apache 2 0": "apache-2",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "bsd 4 clause": "bsd",
+    "cc by 3 0": "cc-by",
+    "cc by 4 0": "cc-by",
+    "cc by nc 4 0": "cc-by-nc",
+    "cc by nc sa 4 0": "cc-by-nc-sa",
+    "cc by sa 3 0": "cc-by-sa",
+    "cc by sa 4 0": "cc-by-sa",
+    "cc0 1 0": "cc0",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
+    "isc": "isc",
+    "lgpl 2 1": "lgpl-2",
+    "lgpl 3 0": "lgpl-3",
+    "mit": "mit",
+    "mpl 2 0": "mpl-2",
+    "unlicense": "unlicense",
+}
+#: A first license of an expression such as ``MIT OR Apache-2.0``.
+_SPDX_BEFORE = "|".join(f"{name}{more} {op}" for name in SPDX for more in ("", " only", " or later") for op in ("or", "and"))
+
 #: Notices with markup; several templates may share a label.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
@@ -73,10 +103,10 @@ TEMPLATES = [
     ("apache-2", f"{_UNDER} apache license [[version|v]] ((2|v2))"),
     *(("bsd", _BSD_START + more + _BSD_END) for more in ("", _BSD_NAMES, _BSD_AUTHOR, _BSD_ADVERTISING + _BSD_NAMES)),
     ("bsd", f"{_UNDER} [[new|modified|revised|simplified|2 clause|3 clause]] bsd [[2 clause|3 clause|style]] license"),
-    *((f"gpl-{n}", f"{_UNDER} {notice}") for n in (2, 3) for notice in (
-        "gnu general public license [[gpl]] [[as published by the free software foundation]] [[inc]] [[either]]"
+    *((f"{label}-{n}", f"{_UNDER} {notice}") for label, name, versions in _GNU for n in versions for notice in (
+        f"gnu {name} public license [[{label}]] [[as published by the free software foundation]] [[inc]] [[either]]"
         f" ((version {n}|v{n}))",
-        f"version {n} [[or later|or any later version]] of the gnu general public license",
+        f"version {n} [[or later|or any later version]] of the gnu {name} public license",
     )),
     ("mpl-2", "subject to the terms of the mozilla public license <<1>> 2 0"),
     ("mpl-2", f"{_UNDER} mozilla public license [[mpl]] [[version|v]] ((2 0|v2 0))"),
@@ -89,6 +119,19 @@ TEMPLATES = [
     ("cc-by", f"{_COMMONS} {_VERSION}"),
     ("cc-by", f"{_COMMONS} [[international|unported]] license"),
     ("cc-by", f"{_UNDER} cc by {_VERSION}"),
+    ("cc0", f"{_UNDER} ((cc0|creative commons zero|creative commons cc0))"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+            " provided that the above copyright notice and this permission notice appear in all copies the software is"
+            " provided ((as is|“as is”)) and <<8>> ((disclaims|disclaim)) all warranties with regard to this software including all"
+            " implied warranties of merchantability and fitness in no event shall <<8>> be liable for any special direct"
+            " indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits"
+            " whether in an action of contract negligence or other tortious action arising out of or in connection with"
+            " the use or performance of this software"),
+    ("isc", f"{_UNDER} isc license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish"
+                  " use compile sell or distribute this software either in source code form or as a compiled binary for any"
+                  " purpose commercial or ((non commercial|noncommercial)) and by any means"),
+    *((label, f"spdx license identifier [[{_SPDX_BEFORE}]] {name}") for name, label in SPDX.items()),
     ("all-rights-reserved", "all rights reserved"),
 ]
 
@@ -196,17 +239,17 @@ def scan_text(text: str) -> tuple:
     words = license_words(text)
     line = b" " + b" ".join(words) + b" "
     base = [(at, label) for phrase, label in PHRASES.items() for at in _places(line, f" {phrase} ".encode())]
-    matched: dict[str, float] = {}
+    matched, score = set(), 0.8 if base else 0.0
     for label, automaton, runs in _automata():
         if all(run in line for run in reversed(runs)):
-            score = max((automaton.score_at(words, at) for at in _places(line, runs[0])), default=0.0)
-            if score:
-                matched[label] = max(score, matched.get(label, 0.0))
+            best = max((automaton.score_at(words, at) for at in _places(line, runs[0])), default=0.0)
+            score = max(score, best)
+            if best == 1:
+                matched.add(label)
     starts, named = [at for at, _ in base], {label for _, label in base}
-    score = max([*matched.values(), 0.8 if named else 0.0])
     return (
         len(words), len(base), min(starts, default=None), max(starts, default=None),
-        ",".join(sorted(named)), ",".join(sorted(named | matched.keys())), score,
+        ",".join(sorted(named)), ",".join(sorted(named | matched)), score,
     )
 
 
@@ -216,7 +259,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     One row per input row: ``n_words``; ``n_base`` places of license phrases with the word
     positions of the first and last; ``base_labels`` of the phrases; ``labels``, which adds those
     of matched templates; ``score``, 1 for a matched template, 0.8 for a phrase or an excerpt that
-    ends the text, else 0. A license with changed or added conditions matches no template.
+    ends the text, else 0. A license with changed or added conditions matches no template, and an
+    excerpt gives no label, since the rest of its wording is unknown.
     A null text counts as empty: no words, no labels, null positions. Repeated rows give repeated
     results and other columns are ignored.
     """

@@ -117,15 +117,24 @@ def near_duplicate_vectors(
     rows = vectors.where("vec_id is not null").select(
         F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("unit")
     )
+    # Scaled first by the power of two below the largest component, which is exact, so no square overflows.
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform("unit", F.abs)))))
     norm = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda s, x: s + x * x))
     usable = (
         rows.where("label is not null and size(unit) > 0 and not exists(unit, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
-        .withColumn("_norm", norm).where("_norm > 0").withColumn("unit", F.transform("unit", lambda x: x / F.col("_norm")))
+        .where("exists(unit, x -> x != 0)").withColumn("_scale", scale).withColumn("unit", F.transform("unit", lambda x: x / F.col("_scale")))
+        .withColumn("_norm", norm).withColumn("unit", F.transform("unit", lambda x: x / F.col("_norm")))
     )
-    # Equal vectors are searched once.
-    same = stored(
-        usable.groupBy("label", "unit").agg(F.min("vec_id").alias("rep"), F.count("*").alias("times")), "distinct_vectors"
+    # Stored once with 128 bits of hash, by which equal vectors are found without moving them.
+    key = ["label", "_hash", "_more"]
+    units = stored(
+        usable.select("vec_id", "label", "unit", F.xxhash64("unit").alias("_hash"), F.xxhash64(F.lit(1), "unit").alias("_more"),
+                      F.monotonically_increasing_id().alias("_row")), "unit_vectors"
     )
+    # Equal vectors are searched once.
+    groups = stored(units.groupBy(*key).agg(F.min(F.struct("vec_id", "_row")).alias("_first"), F.count("*").alias("times")), "equal_vectors")
+    first = groups.select("_first._row", F.col("_first.vec_id").alias("rep"), "times")
+    same = stored(units.join(first, "_row").select("label", "unit", "rep", "times"), "distinct_vectors")
     by_label = same.groupBy("label", F.size("unit").alias("dim")).count()
     sizes = by_label.groupBy("dim").agg(F.max("count").alias("count")).collect()
     filters = {r.dim: CapFilters(r.dim, max(4, math.ceil(math.sqrt(r["count"] * depth / per_filter))), depth=depth) for r in sizes}
@@ -147,7 +156,7 @@ def near_duplicate_vectors(
         "vector_links",
     )
     counted = found.where("other is null").groupBy("rep").agg(F.sum("links").alias("_more"))
-    member = usable.join(same, ["label", "unit"]).select("vec_id", "rep", "times")
+    member = units.select("vec_id", *key).join(groups, key).select("vec_id", F.col("_first.vec_id").alias("rep"), "times")
     copies = member.where("vec_id <> rep").select(F.col("rep").alias("a"), F.col("vec_id").alias("b"))
     links = found.where("other is not null").select(F.col("rep").alias("a"), F.col("other").alias("b")).union(copies)
     n_links = member.join(counted, "rep", "left").select("vec_id", (F.col("times") - 1 + F.coalesce("_more", F.lit(0))).alias("n_links"))

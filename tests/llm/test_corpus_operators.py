@@ -156,3 +156,10 @@ def test_mix_meets_a_target_entropy(spark):
     weights = [r.weight for r in source_rates(totals, max_entropy=0.9)[0].collect()]
     assert abs(sum(weights) - 1) < 1e-9
     assert 0.89 < -sum(w * np.log(w) for w in weights) <= 0.9 + 1e-6
+
+
+def test_huge_and_tiny_vectors_link_by_direction(spark):
+    rows = [(i, [s * x for x in v], 0) for i, (s, v) in enumerate(
+        [(1e200, (1, 0, 0)), (1e200, (0, 1, 0)), (1e-200, (0, 0, 1)), (1e300, (0, 0, 1)), (1.0, (0, -1, 0))])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (0, 0), 1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (0, 4)}
