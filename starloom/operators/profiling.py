@@ -26,6 +26,11 @@ RAW_COLUMNS = [
     "country",
 ]
 
+#: What any text that casts to an integer, or reads as a time, looks like. Most text is neither, and a
+#: failing cast costs as much as a hundred of these tests.
+INTEGRAL = r"^[\x00-\x20\x7F]*[+-]?[0-9]+[\x00-\x20\x7F]*$"
+DATED = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 def raw_typed(raw: DataFrame) -> DataFrame:
     """The raw text columns plus their numeric and time readings (``*_number``, ``invoice_time``)."""
@@ -241,35 +246,35 @@ def infer_text_types(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     double, timestamp and boolean that every present value parses as, else string.
 
     One aggregation over the whole table counts, per column and candidate type, the present
-    values that do not parse; no sample is taken, so a rare odd value is never missed.
+    values that do not parse; no sample is taken, so a rare odd value is never missed. The values
+    of all columns go through the same five parsers: a set of them for each column would make an
+    aggregation too large for Spark to compile.
     """
     cols = list(cols or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"])
+
+    def whole(c: str) -> Column:
+        return F.when(F.col(c).rlike(INTEGRAL), F.col(c).try_cast("bigint"))
+
     candidates = {
-        "int": lambda c: F.col(c).try_cast("int"),
-        "bigint": lambda c: F.col(c).try_cast("bigint"),
+        "int": lambda c: F.when(whole(c).between(-(2**31), 2**31 - 1), whole(c)),
+        "bigint": whole,
         "double": parse_raw_number,
-        "timestamp": parse_timestamp,
+        "timestamp": lambda c: F.when(F.col(c).rlike(DATED), parse_timestamp(c)),
         "boolean": lambda c: F.when(F.lower(c).isin("true", "false"), True),
     }
-    aggs = []
-    for c in cols:
-        present = ~is_missing_raw(c)
-        aggs.append(F.count_if(present).alias(f"{c}__present"))
-        for t, parse in candidates.items():
-            aggs.append(F.count_if(present & parse(c).isNull()).alias(f"{c}__{t}"))
-    counts = df.agg(*aggs)
-
-    def chosen(c: str) -> Column:
-        out = F.when(F.col(f"{c}__present") == 0, F.lit("string"))
-        for t in candidates:
-            out = out.when(F.col(f"{c}__{t}") == 0, F.lit(t))
-        return out.otherwise(F.lit("string"))
-
-    return counts.select(
+    values = df.select(F.posexplode(F.array(*[F.col(c) for c in cols])).alias("_at", "_value")).where(~is_missing_raw("_value"))
+    unparsed = values.groupBy("_at").agg(*[F.count_if(parse("_value").isNull()).alias(t) for t, parse in candidates.items()])
+    narrowest = F.coalesce(*[F.when(F.col(t) == 0, F.lit(t)) for t in candidates], F.lit("string"))
+    # One entry per column; a column without any present value has none.
+    types = unparsed.agg(F.map_from_entries(F.collect_list(F.struct("_at", narrowest))).alias("_types"))
+    return types.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), chosen(c).alias("inferred_type"))
+                    F.struct(
+                        F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                        F.coalesce(F.try_element_at("_types", F.lit(i)), F.lit("string")).alias("inferred_type"),
+                    )
                     for i, c in enumerate(cols)
                 ]
             )

@@ -39,6 +39,16 @@ def test_inferred_types(spark):
     rows = [("1", "y", "true", "2.5", "2021-01-01", "5000000000"), ("7", "n", "FALSE", "3", "2021-01-02 10:00", ""), (None, "", None, "1e2", None, "1")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
     assert [r.inferred_type for r in profiling.infer_text_types(df).orderBy("position").collect()] == ["int", "string", "boolean", "double", "timestamp", "bigint"]
+    assert {r.inferred_type for r in profiling.infer_text_types(df.limit(0)).collect()} == {"string"}
+    signed = spark.createDataFrame([(" -2147483648 ", "2147483648", "2.0"), ("+7", "-1", "1")], "a string, b string, c string")
+    assert [r.inferred_type for r in profiling.infer_text_types(signed).orderBy("position").collect()] == ["int", "bigint", "double"]
+
+
+def test_inference_parses_all_columns_with_one_set_of_parsers(spark):
+    one = spark.createDataFrame([("1",)], "a string")
+    many = one.select(*[F.col("a").alias(f"c{i}") for i in range(8)])
+    parsers = [profiling.infer_text_types(df)._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp") for df in (one, many)]
+    assert parsers[0] == parsers[1] > 0
 
 
 def test_profile_by_arrival_day(spark, small):
