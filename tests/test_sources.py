@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.plans.jobs import ingest_csv_feed
-from starloom.sources.feed import EXPORT_HEADER, publish_table, publish_view, read_csv_inferred, read_csv_text
+from starloom.sources.feed import EXPORT_HEADER, SPLIT_BYTES, publish_table, publish_view, read_csv_inferred, read_csv_text, read_table
 from starloom.sources.parts import PartedTable
 from starloom.sources.store import BuildStore, remove_old_builds
 
@@ -118,3 +118,15 @@ def test_parts_and_removal_of_old_builds(spark, tmp_path):
     # A table without rows has no parts and reads back empty.
     empty = PartedTable.write(BuildStore(spark, root), "t", "month", rows(("2021-01-01", 1)).limit(0))
     assert empty.read().columns == ["month", "n"] and empty.read().isEmpty()
+
+
+def test_tasks_read_a_bounded_part_of_the_feed(spark, small):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        for given, used in (("128m", str(SPLIT_BYTES)), ("4m", "4m")):
+            spark.conf.set(name, given)
+            read_table(spark, small, "invoice_lines")
+            assert spark.conf.get(name) == used
+    finally:
+        spark.conf.set(name, before)
