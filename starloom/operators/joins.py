@@ -105,13 +105,15 @@ def point_in_time_join(
     unknown: int = -1,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    broadcast: bool = False,
 ) -> DataFrame:
     """Adds ``sk`` from the segment with the same key and ``valid_from <= ts < valid_to``.
 
     ``segments`` must not overlap per key (see :func:`resolve_overlapping_versions`), so each
     fact matches at most one. A NULL key, a NULL time or no match gives ``unknown``. The join
     is an equi-join on the key with the interval as a residual condition, so Spark plans a hash
-    or sort-merge join, never a nested loop.
+    or sort-merge join, never a nested loop. With ``broadcast`` the segments go to the facts; these stay
+    where they are, so that none have to be set aside.
     """
     seg = segments.select(
         F.col(key).alias("_pk"),
@@ -119,21 +121,20 @@ def point_in_time_join(
         F.col(valid_to).alias("_pt"),
         F.col(sk).alias("_psk"),
     )
-    matchable = fact.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    unmatched = fact.where(F.col(key).isNull() | F.col(ts).isNull()).withColumn(
-        sk, F.lit(unknown).cast("bigint")
-    )
     cond = (
         (F.col(key) == F.col("_pk"))
         & (F.col("_pf") <= F.col(ts))
         & (F.col("_pt").isNull() | (F.col(ts) < F.col("_pt")))
     )
-    joined = (
-        matchable.join(seg, cond, "left")
-        .withColumn(sk, F.coalesce(F.col("_psk"), F.lit(unknown)).cast("bigint"))
-        .drop("_pk", "_pf", "_pt", "_psk")
-    )
-    return joined.unionByName(unmatched)
+
+    def matched(rows: DataFrame, versions: DataFrame) -> DataFrame:
+        found = rows.join(versions, cond, "left")
+        return found.withColumn(sk, F.coalesce(F.col("_psk"), F.lit(unknown)).cast("bigint")).drop("_pk", "_pf", "_pt", "_psk")
+
+    if broadcast:
+        return matched(fact, F.broadcast(seg))
+    never = F.col(key).isNull() | F.col(ts).isNull()
+    return matched(fact.where(~never), seg).unionByName(fact.where(never).withColumn(sk, F.lit(unknown).cast("bigint")))
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:

@@ -56,6 +56,23 @@ def dense_surrogate_key(
     )
 
 
+def in_order(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """``df`` dealt and sorted so that its files, once stored, follow one another in that order."""
+    return df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+
+
+def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: 1..N in the order of the files of a Parquet table and of the rows in them, for a table
+    stored :func:`in_order`. ``stored`` has to be the table as read. Nothing is shuffled but one count per file."""
+    file, columns = F.col("_metadata.file_name"), stored.columns
+    counts = stored.groupBy(file.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(F.length("_part"), "_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    placed = stored.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    numbered = placed.join(F.broadcast(offsets), F.col("_file") == F.col("_part"))
+    return numbered.select((F.col("_offset") + F.col("_row") + 1).cast("bigint").alias(name), *columns)
+
+
 def keep_stored_keys(rows: DataFrame, stored: DataFrame, match: str, sk: str) -> DataFrame:
     """``rows`` with the surrogate keys that ``stored`` has for them.
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starloom.functions.dates import month_start
 from starloom.operators.dates import calendar_table
 from starloom.operators.joins import resolve_overlapping_versions
-from starloom.operators.keys import dense_surrogate_key, keep_stored_keys
+from starloom.operators.keys import dense_surrogate_key, fits_broadcast, keep_stored_keys
 from starloom.operators.quality import run_checks
 from starloom.operators.rows import ascending_nulls_last, latest_first, pick_per_key
 from starloom.operators.scd import changed_spans, checked_history, ts_literal
@@ -102,7 +102,7 @@ class StoredWarehouse:
         store = BuildStore(spark, root)
         kept = store.write("customer_snapshot", history.select(*HISTORY_COLUMNS))
         wh = RetailWarehouse(spark, "", store, history=kept, raw=raw)
-        store.write("product_names", _best_names(wh.staged))
+        store.write("product_names", _best_names(wh.ordered))
         lines = PartedTable.write(store, "fact_lines", MONTH, _with_month(wh.fact_lines))
         mart = warehouse.mart_monthly_sales(lines.read().drop(MONTH), wh.dim_date, wh.dim_customer)
         PartedTable.write(store, "mart_monthly_sales", MONTH, mart)
@@ -150,8 +150,7 @@ class StoredWarehouse:
         keyed = warehouse.keyed_lines(new.drop(MONTH), products, dates, customers)
         added = dense_surrogate_key(keyed, warehouse.fact_order_key(), "_rank").withColumn("order_line_sk", F.col("_rank") + top).drop("_rank")
         touched = list({*months_of(new), *months_of(moved)})
-        versions_now = moved.select("order_line_sk", F.col("new_version").alias("_now"))
-        kept = before.lines.read(touched).join(versions_now, "order_line_sk", "left").withColumn("customer_sk", F.coalesce("_now", "customer_sk")).drop("_now")
+        kept = warehouse.with_customer_version(before.lines.read(touched).drop("customer_sk"), customers)
         lines = PartedTable.write(store, "fact_lines", MONTH, kept.unionByName(_with_month(added)), before.lines, touched)
         fresh = warehouse.mart_monthly_sales(lines.read(touched).drop(MONTH), dates, customers)
         PartedTable.write(store, "mart_monthly_sales", MONTH, fresh, before.mart, touched)
@@ -176,6 +175,8 @@ class StoredWarehouse:
         """Stored lines in the spans in which their customer has another version than before."""
         segments = (resolve_overlapping_versions(d, "customer_id", "customer_sk") for d in (old, new))
         spans = changed_spans(*segments, "customer_id", "customer_sk").withColumnRenamed("customer_id", "_customer")
+        if fits_broadcast(new, warehouse.CUSTOMER_BROADCAST_ROWS):
+            spans = F.broadcast(spans)
         at = F.col("invoice_timestamp")
         inside = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
         lines = self.lines.read().select("order_line_sk", MONTH, *staging.LINE_KEY)

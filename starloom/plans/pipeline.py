@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import in_order, number_stored_rows
 from starloom.operators.quality import Check, run_checks
 from starloom.operators.scd import checked_history
 from starloom.plans import staging, warehouse
@@ -104,6 +105,15 @@ class RetailWarehouse:
     def staged(self) -> DataFrame:
         return self.store.write("stg_order_lines", staging.stage_order_lines(self.raw))
 
+    @cached_property
+    def ordered(self) -> DataFrame:
+        """The staged lines stored in the order of their fact keys. Builds that store the fact ask for
+        them first; then they are the staged lines of the build too."""
+        if "staged" in self.__dict__:
+            return self.store.write("stg_ordered_lines", in_order(self.staged, warehouse.fact_order_key()))
+        self.__dict__["staged"] = self.store.write("stg_order_lines", warehouse.staged_in_fact_order(self.raw))
+        return self.staged
+
     @property
     def lines(self) -> DataFrame:
         """Typed lines for results that repeated lines cannot change: the staged ones if this build has
@@ -131,9 +141,9 @@ class RetailWarehouse:
     def fact_lines(self) -> DataFrame:
         """The fact with the staged line's own columns, for reports that need them.
 
-        Not stored separately: numbering the lines already checkpoints them, so this reads
-        the checkpoint and adds the per-partition offsets."""
-        return warehouse.fact_lines(self.staged, self.dim_product, self.dim_date, self.dim_customer)
+        Not stored separately: this reads the ordered lines and looks up their keys."""
+        numbered = number_stored_rows(self.ordered, "order_line_sk")
+        return warehouse.keyed_lines(numbered, self.dim_product, self.dim_date, self.dim_customer)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -163,14 +173,16 @@ class RetailWarehouse:
 
     def published(self, table: str) -> DataFrame:
         """One table of the star schema, built with what it needs and made current."""
-        if table in ("fact_orders", "mart_monthly_sales"):
-            self.staged  # stored first, since the dimensions can read it too
+        if table == "fact_orders":
+            self.ordered  # stored first, since the dimensions can read it too
+        elif table == "mart_monthly_sales":
+            self.staged
         built = getattr(self, {"mart_monthly_sales": "mart"}.get(table, table))
         self.store.publish()
         return built
 
     def star(self) -> dict[str, DataFrame]:
-        self.staged  # stored first, since all that follows reads it
+        self.ordered  # stored first, since all that follows reads it
         return {
             "dim_product": self.dim_product,
             "dim_date": self.dim_date,
@@ -213,7 +225,7 @@ def build_warehouse(spark: SparkSession, folder: str, run_id: int = 10, as_of: d
     """
     wh = RetailWarehouse(spark, folder)
     when = as_of or run_time(wh.runs, run_id)
-    merged = snapshot_from_lines(wh.history, wh.staged, wh.overrides, when)
+    merged = snapshot_from_lines(wh.history, wh.ordered, wh.overrides, when)
     new_history = wh.store.write("customer_snapshot", checked_history(merged).select(*HISTORY_COLUMNS))
     wh._history = new_history
     wh.__dict__.pop("history", None)

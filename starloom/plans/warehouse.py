@@ -18,7 +18,7 @@ from starloom.operators.joins import (
 )
 from starloom.operators.keys import bounded_broadcast, dense_surrogate_key, fits_broadcast
 from starloom.operators.scd import ts_literal
-from starloom.plans.staging import FLAG_COLUMNS, UNKNOWN_COUNTRY
+from starloom.plans.staging import FLAG_COLUMNS, LINE_KEY, UNKNOWN_COUNTRY, line_measures, parse_lines
 
 # Start of the first version of every customer, so that sales older than the first snapshot
 # still find a version.
@@ -28,7 +28,7 @@ UNKNOWN_SEGMENT = "Unknown"
 
 # Largest product dimension that is broadcast to the fact build after counting it.
 PRODUCT_BROADCAST_ROWS = 2_000_000
-# Largest customer dimension (versions) that is broadcast to the mart build after counting it.
+# Largest customer dimension (versions) that is broadcast to the fact and mart builds after counting it.
 CUSTOMER_BROADCAST_ROWS = 2_000_000
 
 DIM_CUSTOMER_COLUMNS = [
@@ -157,6 +157,19 @@ def fact_order_key() -> list[Column]:
     ]
 
 
+def staged_in_fact_order(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`starloom.plans.staging.stage_order_lines` in the order of :func:`fact_order_key`.
+
+    Repeats are equal in that whole order, so they meet where it puts them: one shuffle of the lines
+    serves to drop them and to number the facts.
+    """
+    lines = parse_lines(raw).withColumn("_customer", F.coalesce("customer_id", F.lit(-1)))
+    by = ["invoice_timestamp", "invoice_no", "stock_code", "_customer", "quantity", "unit_price", "product_name", "country", "customer_id"]
+    order = [F.col(c).asc_nulls_last() for c in by]
+    distinct = lines.repartitionByRange(*order).dropDuplicates([*LINE_KEY, "_customer"])
+    return distinct.sortWithinPartitions(*order).select(*LINE_KEY, *line_measures())
+
+
 def lines_with_product_and_day(staged: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Staged lines with their product and date keys. ``products`` should be a stored table: it
     is counted before being broadcast."""
@@ -174,14 +187,21 @@ def keyed_lines(
 ) -> DataFrame:
     """Staged lines with their product, date and point-in-time customer keys.
 
-    Customer versions are first made non-overlapping, so each line matches at most one.
+    ``customers`` should be a stored table, like ``products``.
+    """
+    return with_customer_version(lines_with_product_and_day(staged, products, dates), customers)
+
+
+def with_customer_version(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines with the key of their customer's version at the time of the invoice.
+
+    Versions are first made non-overlapping, so each line matches at most one. Within the broadcast bound
+    they go to the lines, which then need no shuffle.
     """
-    with_date = lines_with_product_and_day(staged, products, dates)
     versions = customers.where(F.col("customer_sk") != UNKNOWN_SK)
     segments = resolve_overlapping_versions(versions, "customer_id", "customer_sk")
-    return point_in_time_join(
-        with_date, segments, "customer_id", "invoice_timestamp", "customer_sk", UNKNOWN_SK
-    )
+    few = fits_broadcast(versions, CUSTOMER_BROADCAST_ROWS)
+    return point_in_time_join(lines, segments, "customer_id", "invoice_timestamp", "customer_sk", UNKNOWN_SK, broadcast=few)
 
 
 def fact_lines(

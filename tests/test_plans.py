@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import warehouse
+from starloom.plans import staging, warehouse
 from starloom.plans.pipeline import RetailWarehouse
+from starloom.sources.feed import read_table
 
 
 def _plan(df) -> str:
@@ -39,3 +40,11 @@ def test_mart_plan(spark, small):
     assert "EvalPython" not in plan
     assert "NestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_one_shuffle_drops_repeats_and_orders_the_facts(spark, small):
+    raw = read_table(spark, small, "invoice_lines")
+    ordered, staged = warehouse.staged_in_fact_order(raw), staging.stage_order_lines(raw)
+    plan = _plan(ordered)
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
+    assert ordered.count() == staged.count() and ordered.exceptAll(staged).isEmpty()
