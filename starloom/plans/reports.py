@@ -399,16 +399,16 @@ def late_lines_by_month(raw: DataFrame) -> DataFrame:
 
 def duplicate_line_report(raw: DataFrame) -> DataFrame:
     """Staged lines that several raw rows fold into, with how many raw rows and raw
-    spellings each has. Two aggregations: by raw spelling, then by staged line."""
+    spellings each has. Both are counted where one shuffle brings the copies of a line together."""
     from starloom.plans.staging import LINE_KEY, parse_lines
     from starloom.sources.feed import RAW_TEXT_COLUMNS
 
-    raw_cols = [F.col(c).alias(f"_raw_{c}") for c in RAW_TEXT_COLUMNS]
-    parsed = raw.select(*RAW_TEXT_COLUMNS).select("*", *raw_cols)
-    lines = parse_lines(parsed, keep=tuple(f"_raw_{c}" for c in RAW_TEXT_COLUMNS))
-    spellings = lines.groupBy(*LINE_KEY, *[f"_raw_{c}" for c in RAW_TEXT_COLUMNS]).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    lines = parse_lines(raw.select(*[F.col(c).alias(f"_raw_{c}") for c in RAW_TEXT_COLUMNS], *RAW_TEXT_COLUMNS), keep=tuple(f"_raw_{c}" for c in RAW_TEXT_COLUMNS))
+    # Text written the usual way follows from the typed value, so only other spellings travel with it.
+    usual = {c: F.col(c).cast("string") for c in LINE_KEY} | {"customer_id": F.concat(F.col("customer_id").cast("string"), F.lit(".0"))}
+    spelled = {f"_raw_{c}": F.when(~F.col(f"_raw_{c}").eqNullSafe(usual[k]), F.col(f"_raw_{c}")) for c, k in zip(RAW_TEXT_COLUMNS, LINE_KEY)}
+    together = lines.select(*LINE_KEY, *[text.alias(c) for c, text in spelled.items()]).repartition(*LINE_KEY)
+    spellings = together.groupBy(*LINE_KEY, *spelled).agg(F.count(F.lit(1)).alias("_n"))
     per = spellings.groupBy(*LINE_KEY).agg(
         F.sum("_n").cast("bigint").alias("raw_row_count"), F.count(F.lit(1)).alias("raw_variant_count")
     )

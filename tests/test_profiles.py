@@ -78,3 +78,10 @@ def test_products_bought_together(spark):
 def test_rollup_of_no_sales_has_a_total(spark, small):
     wh = RetailWarehouse(spark, small, raw=jobs._raw(spark, small).limit(0))
     assert [tuple(r) for r in reports.quarterly_sales_rollup(wh.dated_sales).collect()] == [("total", None, None, None, 0, None)]
+
+
+def test_copies_of_a_line_meet_in_one_shuffle(spark):
+    spelt = [*LINES[:2], (" 1", "A", "Cup", "2.0", "2021-01-01 10:00", "1.5", "7", "Spain"), (None, None, "", "x", "", None, "", " "), (None, "", None, "y", None, "", None, None)]
+    report = reports.duplicate_line_report(feed(spark, spelt))
+    assert sorted((r.raw_row_count, r.raw_variant_count) for r in report.collect()) == [(2, 2), (3, 2)]
+    assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("hashpartitioning") == 1
