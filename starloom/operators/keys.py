@@ -33,10 +33,9 @@ def dense_surrogate_key(
     rows that tie completely get consecutive keys in an unspecified order.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     ordered = (
-        df.repartitionByRange(n, *order_by)
+        df.repartitionByRange(*([num_partitions] if num_partitions else []), *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_slot", F.monotonically_increasing_id())
     )

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.plans.jobs import ingest_csv_feed
+from starloom.sources import feed
 from starloom.sources.feed import EXPORT_HEADER, SPLIT_BYTES, publish_table, publish_view, read_csv_inferred, read_csv_text, read_table
 from starloom.sources.parts import PartedTable
 from starloom.sources.store import BuildStore, remove_old_builds
@@ -130,3 +131,20 @@ def test_tasks_read_a_bounded_part_of_the_feed(spark, small):
             assert spark.conf.get(name) == used
     finally:
         spark.conf.set(name, before)
+
+
+def test_shuffles_widen_with_the_feed(spark, small, tmp_path):
+    rows = read_table(spark, small, "invoice_lines").limit(90)
+    rows.repartition(9).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        spark.conf.set(names[1], "1k")
+        spark.conf.set(names[2], "1k")
+        splits = read_table(spark, str(tmp_path), "invoice_lines").rdd.getNumPartitions()
+        assert splits >= 9 and spark.conf.get(names[0]) == str(2 * splits)
+        feed.widen_shuffles(spark, 1)  # never narrowed
+        assert spark.conf.get(names[0]) == str(2 * splits)
+    finally:
+        for n, v in before.items():
+            spark.conf.set(n, v)
