@@ -148,3 +148,25 @@ def test_shuffles_widen_with_the_feed(spark, small, tmp_path):
     finally:
         for n, v in before.items():
             spark.conf.set(n, v)
+
+
+def test_large_export_files_are_read_in_parts(spark, tmp_path):
+    # Made-up exports: one with a record a line, one with a name that holds a line break.
+    path = tmp_path / "two files"
+    path.mkdir()
+    lines = [f'{i},"7"" FRAME, {i}"' for i in range(500)]
+    (path / "a.csv").write_text("\n".join(["Invoice,Name", *lines]) + "\n")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "2k")
+        want = [(str(i), f'7" FRAME, {i}') for i in range(500)]
+        df = read_csv_text(spark, str(path), ["Invoice", "Name"])
+        assert df.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, df.collect())) == sorted(want)
+        (path / "b.csv").write_text('Invoice,Name\n900,"RED\nBOX"\n901,\n')
+        df = read_csv_text(spark, str(path), ["Invoice", "Name"])
+        assert df.rdd.getNumPartitions() > 3
+        assert sorted(df.collect(), key=lambda r: r[0]) == sorted([*want, ("900", "RED\nBOX"), ("901", None)], key=lambda r: r[0])
+    finally:
+        spark.conf.set(name, before)
