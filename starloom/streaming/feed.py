@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.feed import INVOICE_LINES_SCHEMA
+from starloom.sources.feed import INVOICE_LINES_SCHEMA, bound_split_size
 
 # State of unbounded deduplication lives in RocksDB on local disk, not in executor memory.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,6 +18,7 @@ def read_feed_stream(
 
     ``pattern`` may match single Parquet files as well as tables stored as folders of part files.
     """
+    bound_split_size(spark)
     return (
         spark.readStream.schema(INVOICE_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

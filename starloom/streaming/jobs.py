@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.plans.staging import LINE_KEY, STAGED_COLUMNS, UNKNOWN_COUNTRY, line_measures, parse_lines
-from starloom.sources.feed import INVOICE_LINES_SCHEMA
+from starloom.sources.feed import INVOICE_LINES_SCHEMA, widen_shuffles
 from starloom.sources.store import read_if_written
 from starloom.streaming.feed import read_feed_stream, use_rocksdb_state
 
@@ -136,45 +136,57 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Colu
     return cond
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Each distinct staged line with a time and the least ``loaded_at`` of its copies."""
-    parsed = parse_lines(lines, keep=("loaded_at",)).where(F.col("invoice_timestamp").isNotNull())
-    return parsed.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("first_loaded_at"))
+def _delay() -> Column:
+    return F.timestamp_diff("MICROSECOND", F.col("invoice_timestamp"), F.col("loaded_at"))
 
 
-def delay_hours() -> Column:
-    micros = F.timestamp_diff("MICROSECOND", F.col("invoice_timestamp"), F.col("first_loaded_at"))
-    return micros.cast("double") / 3.6e9
+def arrivals(lines: DataFrame) -> DataFrame:
+    """Parsed lines, each copy with when it landed and the month of its invoice.
 
+    Those without a time stay, as they are never late: a filter on the time would parse it once more."""
+    return parse_lines(lines, keep=("loaded_at",)).withColumn("invoice_month", month_start("invoice_timestamp"))
 
-def append_new_alerts(table: str) -> Callable[[DataFrame, int], None]:
+
+def late_lines(copies: DataFrame) -> DataFrame:
+    """Each distinct line of late ``copies`` with the least ``loaded_at`` among them and its delay."""
+    first = copies.groupBy(*LINE_KEY, "invoice_month").agg(F.min("loaded_at").alias("loaded_at"))
+    return first.select(
+        *LINE_KEY, F.col("loaded_at").alias("first_loaded_at"), (_delay().cast("double") / 3.6e9).alias("delay_hours"), "invoice_month"
+    )
+
+
+def append_new_alerts(table: str, seen: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch handler appending alerts for lines first seen more than a day late.
 
-    Alerts are filed by the month of their invoice and by batch (rewritten if the batch is re-run).
-    Lines already alerted by earlier batches are skipped, so a later copy never alerts twice; only
-    the stored months that the batch touches are read for this.
+    The batch is first stored under ``seen``. A late copy raises an alert if no copy of its line landed in
+    time and none was alerted by an earlier batch. Both tables are filed by the month of the invoice and by
+    batch (rewritten if the batch is re-run), and only the months of the batch's late copies are read.
     """
 
-    def handle(arrivals: DataFrame, batch_id: int) -> None:
-        late = arrivals.where(
-            F.timestamp_diff("MICROSECOND", F.col("invoice_timestamp"), F.col("first_loaded_at"))
-            > F.lit(24 * 3600 * 1_000_000)
-        ).select(*LINE_KEY, "first_loaded_at", delay_hours().alias("delay_hours"), month_start("invoice_timestamp").alias("invoice_month"))
-        late.persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def store(rows: DataFrame, path: str) -> None:
+            filed = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("invoice_month", "batch_id").parquet(path)
+
+        store(batch, seen)
+        copies = read_if_written(spark, seen)
+        if copies is None:
+            return
+        widen_shuffles(spark, copies.rdd.getNumPartitions())
+        is_late = _delay() > F.lit(24 * 3600 * 1_000_000)
+        late = copies.where((F.col("batch_id") == batch_id) & is_late)
         months = [r[0] for r in late.select("invoice_month").distinct().collect()]  # one value per month
-        stored = read_if_written(arrivals.sparkSession, table)
-        new = late
-        if stored is not None:
-            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("invoice_month").isin(months))
-            new = late.join(earlier, _null_safe_match(late, earlier, LINE_KEY), "left_anti")
-        (
-            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("invoice_month", "batch_id")
-            .parquet(table)
-        )
-        late.unpersist()
+        known = copies.where((F.col("batch_id") <= batch_id) & F.col("invoice_month").isin(months) & ~is_late).select(*LINE_KEY)
+        alerted = read_if_written(spark, table)
+        if alerted is not None:
+            earlier = (F.col("batch_id") < batch_id) & F.col("invoice_month").isin(months)
+            known = known.unionByName(alerted.where(earlier).select(*LINE_KEY))
+        first = late_lines(late)
+        new = first.join(known, _null_safe_match(first, known, LINE_KEY), "left_anti")
+        store(new.hint("rebalance", F.col("invoice_month")), table)  # few files a month
 
     return handle
 
@@ -188,18 +200,16 @@ def stream_late_line_alerts(
     files_per_batch: int = 1000,
 ) -> DataFrame:
     """Alerts once per staged line whose first copy landed more than 24 hours after its
-    invoice time. Returns the alert table."""
-    use_rocksdb_state(spark)
-    arrivals = first_arrivals(read_feed_stream(spark, source, pattern, files_per_batch))
+    invoice time. Returns the alert table. The lines seen so far are kept beside it, in
+    ``<table>_seen``."""
+    batches = arrivals(read_feed_stream(spark, source, pattern, files_per_batch))
     writer = (
-        arrivals.writeStream.outputMode("update")
-        .foreachBatch(append_new_alerts(table))
+        batches.writeStream.outputMode("append")
+        .foreachBatch(append_new_alerts(table, f"{table.rstrip('/')}_seen"))
         .option("checkpointLocation", checkpoint)
     )
     _run(writer, "late_line_alerts")
     stored = read_if_written(spark, table)
     if stored is None:
-        return first_arrivals(spark.createDataFrame([], INVOICE_LINES_SCHEMA)).select(
-            *LINE_KEY, "first_loaded_at", delay_hours().alias("delay_hours")
-        )
+        stored = late_lines(arrivals(spark.createDataFrame([], INVOICE_LINES_SCHEMA)))
     return stored.select(*LINE_KEY, "first_loaded_at", "delay_hours")

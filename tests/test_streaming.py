@@ -189,3 +189,24 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     (damaged / "part-0.parquet").write_bytes(b"not a Parquet file")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
         read_if_written(spark, str(damaged))
+
+
+def test_late_copies_alert_once_over_batches(spark, small, tmp_path):
+    # Made-up copies of one line a code: when each landed, by file.
+    def land(n, *copies):
+        rows = [("1", code, "BOX", "1", "2022-01-01 10:00:00", "1.00", None, "France", at) for code, at in copies]
+        lines = spark.createDataFrame([r[:8] + (datetime.fromisoformat(r[8]),) for r in rows], INVOICE_LINES_SCHEMA)
+        lines.coalesce(1).write.parquet(str(tmp_path / "in" / f"invoice_lines_{n}.parquet"))
+
+    def alerts():
+        got = stream_late_line_alerts(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c"))
+        return sorted((r.stock_code, r.first_loaded_at.day, r.delay_hours) for r in got.collect())
+
+    land(1, ("A", "2022-01-01 11:00:00"), ("B", "2022-01-04 10:00:00"), ("B", "2022-01-03 10:00:00"))
+    assert alerts() == [("B", 3, 48.0)]
+    # A landed in time before and B has its alert; only C is new.
+    land(2, ("A", "2022-01-05 10:00:00"), ("B", "2022-01-05 10:00:00"), ("C", "2022-01-03 10:00:00"))
+    assert alerts() == [("B", 3, 48.0), ("C", 3, 48.0)]
+    # The lines seen are kept as a table, not as streaming state, which costs twice the time.
+    assert not (tmp_path / "c" / "state").exists()
+    assert spark.read.parquet(str(tmp_path / "t_seen")).count() == 6
