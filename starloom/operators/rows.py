@@ -61,6 +61,15 @@ def pick_per_key(
     return best.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
+def latest_times(df: DataFrame, columns: Sequence[str], ts: str) -> DataFrame:
+    """The distinct values of ``columns`` with the latest ``ts`` of each (NULL if none has one).
+
+    Where few values repeat over many rows, this first leaves little for :func:`pick_per_key`, which has
+    to sort its rows: Spark keeps a time per group in a hash map, but not a struct with text.
+    """
+    return df.groupBy(*columns).agg(F.max(ts).alias(ts))
+
+
 def latest_per_key(
     df: DataFrame, key: str, ts: str, value: str, tiebreak: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from starloom.operators.dates import calendar_table
 from starloom.operators.joins import resolve_overlapping_versions
 from starloom.operators.keys import dense_surrogate_key, fits_broadcast, keep_stored_keys
 from starloom.operators.quality import run_checks
-from starloom.operators.rows import ascending_nulls_last, latest_first, pick_per_key
+from starloom.operators.rows import ascending_nulls_last, latest_first, latest_times, pick_per_key
 from starloom.operators.scd import changed_spans, checked_history, ts_literal
 from starloom.plans import staging, warehouse
 from starloom.plans.pipeline import DECLARED_CHECKS, RECONCILIATION, RetailWarehouse
@@ -50,7 +50,7 @@ def _with_month(lines: DataFrame) -> DataFrame:
 def _best_names(lines: DataFrame) -> DataFrame:
     """The newest named line of each product, which stands for all its earlier lines."""
     order = latest_first("invoice_timestamp") + ascending_nulls_last("product_name")
-    coded = lines.where("stock_code is not null")
+    coded = latest_times(lines.where("stock_code is not null"), ["stock_code", "product_name"], "invoice_timestamp")
     return pick_per_key(coded, ["stock_code"], order, ["product_name", "invoice_timestamp"], where=F.col("product_name").isNotNull())
 
 
@@ -102,7 +102,7 @@ class StoredWarehouse:
         store = BuildStore(spark, root)
         kept = store.write("customer_snapshot", history.select(*HISTORY_COLUMNS))
         wh = RetailWarehouse(spark, "", store, history=kept, raw=raw)
-        store.write("product_names", _best_names(wh.ordered))
+        wh.products = staging.stage_products_from_lines(store.write("product_names", _best_names(wh.ordered)))
         lines = PartedTable.write(store, "fact_lines", MONTH, _with_month(wh.fact_lines))
         mart = warehouse.mart_monthly_sales(lines.read().drop(MONTH), wh.dim_date, wh.dim_customer)
         PartedTable.write(store, "mart_monthly_sales", MONTH, mart)

@@ -52,6 +52,15 @@ def test_parsing(spark):
     ]
 
 
+def test_identifiers_exported_as_floats(spark):
+    texts = {
+        "12345.0": 12345, "00012.0": 12, "-5.0": -5, "2.5": 2, "9223372036854775807.0": 9223372036854775807,
+        "9223372036854775808.0": None, "1.5.0": None, "5 .0": None, ".0": 0, "1e3.0": None, "1e3": 1000,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_float_id("t")).collect()
+    assert {t: found for t, found in rows} == texts
+
+
 def test_timestamp_layouts(spark):
     texts = ["2021-03-02 09:52:57", "2021-03-02 09:52", "2021-03-02", "02/03/2021 09:52",
              "2021-02-30 10:00:00", "2021-3-2", "2021-03-02 24:00:00", " 2021-03-02 09:52:57　"]

@@ -48,3 +48,11 @@ def test_one_shuffle_drops_repeats_and_orders_the_facts(spark, small):
     plan = _plan(ordered)
     assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
     assert ordered.count() == staged.count() and ordered.exceptAll(staged).isEmpty()
+
+
+def test_newest_names_and_countries_are_found_without_sorting_the_lines(wh):
+    names = staging.stage_products_from_lines(wh.staged)
+    countries = staging.stage_customers_from_lines(wh.staged, wh.overrides)
+    for newest in (names, countries):
+        over_lines = _plan(newest).split("FileScan")[0]
+        assert over_lines.rfind("HashAggregate") > over_lines.rfind("SortAggregate") > 0
